@@ -96,15 +96,15 @@ def week_label_is_valid(label) -> Column:
     """True for exactly six ASCII digits ``WWYYYY`` with WW in 01-53."""
     label = as_col(label)
     return (label.rlike(r"\A[0-9]{6}\z")
-            & F.substring(label, 1, 2).cast("int").between(1, 53))
+            & F.substring(label, 1, 2).try_cast("int").between(1, 53))
 
 
 def parse_week_label(label) -> tuple[Column, Column]:
     """(year, year_week) of a ``WWYYYY`` label; both null when it is not valid."""
     label = as_col(label)
     ok = F.coalesce(week_label_is_valid(label), F.lit(False))
-    year = F.when(ok, F.substring(label, 3, 4).cast("int"))
-    week = F.when(ok, F.substring(label, 1, 2).cast("int"))
+    year = F.when(ok, F.substring(label, 3, 4).try_cast("int"))
+    week = F.when(ok, F.substring(label, 1, 2).try_cast("int"))
     return year, (year * 100 + week).cast("int")
 
 

@@ -15,6 +15,8 @@ week key, raw lookup join, trend keying with hand patches and 202-key spine.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,11 @@ from mediaspend.operators.classify import (
     with_iso_week,
 )
 from mediaspend.operators.reshape import align, spine
+from mediaspend.operators.classify import media_type_conflicts
 from mediaspend.plans.delivery import DELIVERY_MEASURES
+from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
+from mediaspend.sources.files import read_csv, write_csv, write_report
 
 WEEK_KEYS = ["advertiser_id", "media_type", "year_week", "iso_year"]
 TABLE_COLUMNS = ["advertiser_id", "year_week", "search_original", "search_distributed",
@@ -148,9 +153,35 @@ def display_spend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.na.fill(0.0, subset=["display_original", "display_distributed"])
 
 
-def search_video_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly Search and video model table on the 2018-W01…2021-W43 spine."""
-    return build_search_video_table(*_inputs(spark, data_dir))
+TABLE_SCHEMA = ("advertiser_id bigint, year_week int, search_original double, "
+                "search_distributed double, search_trend_neutral double, "
+                "video_original double, video_distributed double")
+
+
+def write_search_video_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the table as one headed CSV and the lookup's media-type conflicts beside it."""
+    delivery, lookup, trend = _inputs(spark, data_dir)
+    write_report(media_type_conflicts(lookup), os.path.join(out_dir, "lookup_conflicts"))
+    table = build_search_video_table(delivery, lookup, trend)
+    return write_csv(table, os.path.join(out_dir, "search_video_table.csv"),
+                     order_by=["advertiser_id", "year_week"])
+
+
+def search_video_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The weekly Search and video model table on the 2018-W01…2021-W43 spine.
+
+    The table is written as one headed CSV per run (replacing an earlier
+    one) with a report of lookup products that carry two media types, and
+    the rows are returned as written.
+    """
+    out_dir = out_dir or fresh_dir(spark, "search-video-table")
+    return read_csv(spark, write_search_video_table(spark, data_dir, out_dir), TABLE_SCHEMA)
+
+
+def search_video_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table as headed CSV, no row numbers, and read it back typed."""
+    out_dir = out_dir or fresh_dir(spark, "search-video-csv")
+    return read_csv(spark, write_search_video_table(spark, data_dir, out_dir), TABLE_SCHEMA)
 
 
 def search_video_table_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,13 +240,52 @@ def spine_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.na.fill(0, subset=cols).select("advertiser_id", *cols)
 
 
-def iso_year_of_key(key) -> F.Column:
-    return (F.col(key) / 100).cast("int") if isinstance(key, str) else (key / 100).cast("int")
+# ------------------------------------------------------- search interest --
+
+def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.search_trend(spark, data_dir, "advertiser_id", "week_start", "interest", "retrieved_at")
+
+
+def trend_interest_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every interest row with its numeric value and the spend week it measures."""
+    return trend_interest(_trend(spark, data_dir)).select(
+        "advertiser_id", "week_start", "year_week", "interest_value", "retrieved_at")
+
+
+def weekly_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Σ interest per advertiser and spend week; repeats and revisions all add."""
+    return trend_weekly(_trend(spark, data_dir))
+
+
+def weekly_trend_index_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Σ interest per advertiser and the legacy "ISO week + 1" key with hand patches."""
+    return trend_weekly(_trend(spark, data_dir), legacy=True).select(
+        "advertiser_id", "year_week", "trend_index")
+
+
+def trend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest weeks downloaded more than once, and how the values differ."""
+    rows = _trend(spark, data_dir)
+    return (rows.groupBy("advertiser_id", "week_start")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.countDistinct("retrieved_at").alias("retrievals"),
+                 F.countDistinct("interest").alias("values"),
+                 F.min("retrieved_at").alias("first_retrieved"),
+                 F.max("retrieved_at").alias("last_retrieved"))
+            .where(F.col("rows") > 1))
 
 
-__all__ = [
-    "build_search_video_table", "search_spend_weekly", "video_spend_weekly",
-    "video_spend_weekly_difference", "display_spend_weekly", "search_video_table",
-    "search_video_table_legacy", "search_spend_reconciliation", "trend_gaps",
-    "spine_coverage", "iso_year",
-]
+def trend_week_start_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser: weeks not starting on a Sunday and Sundays missing in the range."""
+    rows = _trend(spark, data_dir)
+    sunday = F.dayofweek("week_start") == 1
+    per_adv = rows.groupBy("advertiser_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~sunday, 1)).alias("non_sunday_rows"),
+        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"),
+        F.countDistinct(F.when(sunday, F.col("week_start"))).alias("sundays_present"))
+    first_sunday = F.date_add(F.col("first_week"), (8 - F.dayofweek("first_week")) % 7)
+    span = F.datediff(F.col("last_week"), first_sunday)
+    sundays = F.when(span >= 0, F.floor(span / 7) + 1).otherwise(0)
+    return per_adv.select("advertiser_id", "rows", "non_sunday_rows", "first_week", "last_week",
+                          (sundays - F.col("sundays_present")).cast("bigint").alias("missing_weeks"))
