@@ -44,8 +44,8 @@ from mediaspend.operators.classify import (
     legacy_week,
     with_iso_week,
 )
-from mediaspend.operators.reshape import align, spine
 from mediaspend.operators.classify import media_type_conflicts
+from mediaspend.operators.reshape import align, spine
 from mediaspend.plans.delivery import DELIVERY_MEASURES
 from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
@@ -100,8 +100,12 @@ def build_medium_spend(delivery: DataFrame, product_media: DataFrame, medium: st
 
 
 def build_search_video_table(delivery: DataFrame, product_media: DataFrame, trend: DataFrame,
-                             weeks=MODEL_SPINE, legacy: bool = False) -> DataFrame:
-    """Search and video series on the spine of every delivering advertiser, zero-filled."""
+                             weeks=MODEL_SPINE, legacy: bool = False,
+                             grid: DataFrame | None = None) -> DataFrame:
+    """Search and video series on the spine of every delivering advertiser, zero-filled.
+
+    ``grid`` replaces the spine with given (advertiser_id, year_week) rows.
+    """
     allocated = media_weekly(delivery, product_media, (SEARCH, VIDEO), legacy=legacy)
     search = search_weekly(allocated, trend_weekly(trend, legacy=legacy)).select(
         "advertiser_id", "year_week",
@@ -112,7 +116,7 @@ def build_search_video_table(delivery: DataFrame, product_media: DataFrame, tren
         "advertiser_id", "year_week",
         F.col("cost").cast("double").alias("video_original"),
         F.col("distributed").alias("video_distributed"))
-    grid = spine(delivery, weeks)
+    grid = spine(delivery, weeks) if grid is None else grid
     table = align(align(grid, search), video)
     return table.na.fill(0.0, subset=TABLE_COLUMNS[2:]).select(*TABLE_COLUMNS)
 
