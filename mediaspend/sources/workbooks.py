@@ -80,7 +80,8 @@ def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
     if v is None or v.text is None:
         return None
     if kind == "s":
-        return shared[int(v.text)]
+        i = int(v.text)
+        return shared[i] if 0 <= i < len(shared) else None
     return v.text
 
 
