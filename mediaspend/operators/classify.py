@@ -49,9 +49,14 @@ def lookup_summary(product_media: DataFrame) -> DataFrame:
 
 
 def clean_lookup(product_media: DataFrame) -> DataFrame:
-    """One row per product that has exactly one media type; repeats collapse."""
-    return (lookup_summary(product_media)
-            .where(F.col("media_types") == 1)
+    """One row per product that has exactly one media type; repeats collapse.
+
+    A product's rows agree when their smallest and largest media type are
+    equal, which needs one aggregation and no distinct count.
+    """
+    return (product_media.groupBy("product")
+            .agg(F.min("media_type").alias("media_type"), F.max("media_type").alias("last_type"))
+            .where(F.col("media_type") == F.col("last_type"))
             .select("product", "media_type"))
 
 

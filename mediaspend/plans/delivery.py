@@ -158,25 +158,41 @@ def delivery_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export file: rows, advertisers, date and load ranges, cost, NULL costs."""
+    """Per export file: rows, advertisers, date and load ranges, cost, NULL costs.
+
+    Totals are first taken per (file, advertiser) and then per file, so the
+    distinct advertiser count needs no extra pass over the rows.
+    """
     rows = tables.delivery(spark, data_dir, "export_file", "advertiser_id", "report_date",
                            "loaded_at", "cost")
-    return (rows.groupBy("export_file")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.countDistinct("advertiser_id").alias("advertisers"),
-                 F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
-                 F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
+    per_advertiser = rows.groupBy("export_file", "advertiser_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"),
+        F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
+        F.sum("cost").alias("cost"),
+        F.count(F.when(F.col("cost").isNull(), 1)).alias("null_cost_rows"))
+    return (per_advertiser.groupBy("export_file")
+            .agg(F.sum("rows").alias("rows"),
+                 F.count("advertiser_id").alias("advertisers"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"),
                  decimal_sum("cost").alias("cost"),
-                 F.count(F.when(F.col("cost").isNull(), 1)).alias("null_cost_rows")))
+                 F.sum("null_cost_rows").alias("null_cost_rows")))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days and products delivered by two or more feeds (name before the first '_')."""
+    """Days and products delivered by two or more feeds (name before the first '_').
+
+    Rows are totalled per feed first, then per (advertiser, day, product);
+    the number of feed rows is the distinct feed count.
+    """
     rows = tables.delivery(spark, data_dir, "advertiser_id", "report_date", "product",
                            "export_file", "cost")
     feed = F.substring_index(F.col("export_file"), "_", 1)
-    return (rows.withColumn("feed", feed)
-                .groupBy("advertiser_id", "report_date", "product")
-                .agg(F.countDistinct("feed").alias("feeds"), F.count(F.lit(1)).alias("rows"),
-                     decimal_sum("cost").alias("cost"))
-                .where(F.col("feeds") > 1))
+    keys = ["advertiser_id", "report_date", "product"]
+    per_feed = (rows.withColumn("feed", feed).groupBy(*keys, "feed")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("cost").alias("cost")))
+    return (per_feed.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("feeds"), F.sum("rows").alias("rows"),
+                 decimal_sum("cost").alias("cost"))
+            .where(F.col("feeds") > 1))

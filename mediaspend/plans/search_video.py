@@ -80,10 +80,24 @@ def trend_weekly(trend: DataFrame, legacy: bool = False) -> DataFrame:
 def search_weekly(allocated: DataFrame, index: DataFrame) -> DataFrame:
     """Search weeks joined to their index and neutralised per advertiser and year."""
     search = allocated.where(F.col("media_type") == SEARCH)
-    joined = search.join(index.select("advertiser_id", "year_week", "trend_index"),
-                         ["advertiser_id", "year_week"], "left")
+    return neutralized(search, index)
+
+
+def neutralized(allocated: DataFrame, index: DataFrame) -> DataFrame:
+    """Weekly media rows joined to the interest index and neutralised per medium and year.
+
+    The window shares the (advertiser, media type, year) partitioning of the
+    allocation, so no further shuffle is needed; only Search rows use it.
+    """
+    joined = allocated.join(index.select("advertiser_id", "year_week", "trend_index"),
+                            ["advertiser_id", "year_week"], "left")
     return neutralize(joined, "distributed", "trend_index", "yearly_value",
-                      ["advertiser_id", "iso_year"])
+                      ["advertiser_id", "media_type", "iso_year"])
+
+
+def _of(medium: str, column: str):
+    """The value of ``column`` in the week's row of ``medium`` (NULL if it has none)."""
+    return F.max(F.when(F.col("media_type") == medium, F.col(column)))
 
 
 def build_search_spend(delivery: DataFrame, product_media: DataFrame, trend: DataFrame) -> DataFrame:
@@ -104,20 +118,21 @@ def build_search_video_table(delivery: DataFrame, product_media: DataFrame, tren
                              grid: DataFrame | None = None) -> DataFrame:
     """Search and video series on the spine of every delivering advertiser, zero-filled.
 
+    Both media come from one weekly aggregate of the delivery scan; each
+    week's Search and video values are then picked out with conditional
+    aggregates, so the delivery table is read once for all series.
     ``grid`` replaces the spine with given (advertiser_id, year_week) rows.
     """
     allocated = media_weekly(delivery, product_media, (SEARCH, VIDEO), legacy=legacy)
-    search = search_weekly(allocated, trend_weekly(trend, legacy=legacy)).select(
-        "advertiser_id", "year_week",
-        F.col("cost").cast("double").alias("search_original"),
-        F.col("distributed").alias("search_distributed"),
-        F.col("trend_neutral").alias("search_trend_neutral"))
-    video = allocated.where(F.col("media_type") == VIDEO).select(
-        "advertiser_id", "year_week",
-        F.col("cost").cast("double").alias("video_original"),
-        F.col("distributed").alias("video_distributed"))
+    weekly = neutralized(allocated, trend_weekly(trend, legacy=legacy))
+    series = weekly.groupBy("advertiser_id", "year_week").agg(
+        _of(SEARCH, "cost").cast("double").alias("search_original"),
+        _of(SEARCH, "distributed").alias("search_distributed"),
+        _of(SEARCH, "trend_neutral").alias("search_trend_neutral"),
+        _of(VIDEO, "cost").cast("double").alias("video_original"),
+        _of(VIDEO, "distributed").alias("video_distributed"))
     grid = spine(delivery, weeks) if grid is None else grid
-    table = align(align(grid, search), video)
+    table = align(grid, series)
     return table.na.fill(0.0, subset=TABLE_COLUMNS[2:]).select(*TABLE_COLUMNS)
 
 
