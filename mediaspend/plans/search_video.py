@@ -24,7 +24,6 @@ from mediaspend.functions import (
     LEGACY_MODEL_SPINE,
     MODEL_SPINE,
     decimal_sum,
-    iso_year,
     legacy_trend_week_key,
     strict_sum,
 )

@@ -17,7 +17,7 @@ quote left open), ``bad_date`` or ``bad_number``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions.text import INTEGER
@@ -151,3 +151,18 @@ def file_layouts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     out = counts.join(headers, "file_name", "left").join(outcome, "file_name", "left")
     return out.na.fill(0, subset=["parsed", "rejected"]).select(
         "file_name", "header", "separator", "lines", "parsed", "rejected")
+
+
+def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Lines of every export file under ``folder``: file_name, line_no (1-based), line.
+
+    Each file is read whole (export files are bounded in size) and split
+    into numbered lines on the executor that read it; ``\r\n`` endings
+    are accepted and a final line break does not add an empty line.
+    """
+    files = (spark.read.option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").text(folder, wholetext=True)
+             .select(F.input_file_name().alias("file_name"), F.col("value")))
+    body = F.regexp_replace(F.col("value"), r"(\r?\n)\z", "")
+    return (files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
