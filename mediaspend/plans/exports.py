@@ -11,13 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mediaspend.session import fresh_dir
+from mediaspend.session import ensure_checkpoint_dir, fresh_dir
 from mediaspend.sources import tables
 from mediaspend.sources.export_lines import file_layouts, parse_lines, parsed_rows, rejected_lines
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse ``lines`` once, write ``delivery`` and ``quarantine`` tables under ``out_dir``."""
+    ensure_checkpoint_dir(spark)
     parsed = parse_lines(lines).checkpoint(eager=True)
     delivery_path = os.path.join(out_dir, "delivery")
     quarantine_path = os.path.join(out_dir, "quarantine")

@@ -41,9 +41,9 @@ from mediaspend.operators.classify import (
     classify,
     classify_legacy,
     legacy_week,
+    media_type_conflicts,
     with_iso_week,
 )
-from mediaspend.operators.classify import media_type_conflicts
 from mediaspend.operators.reshape import align, spine
 from mediaspend.plans.delivery import DELIVERY_MEASURES
 from mediaspend.session import fresh_dir
