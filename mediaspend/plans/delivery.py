@@ -8,6 +8,8 @@ sheets' keying and lookup join to measure what those choices change.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,28 @@ from mediaspend.operators.classify import (
     clean_lookup,
     legacy_week,
     lookup_conflicts,
+    media_type_conflicts,
     with_iso_week,
 )
+from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
+from mediaspend.sources.files import write_report
 
 DELIVERY_MEASURES = ("advertiser_id", "report_date", "product", "cost", "impressions")
 
 
 # ----------------------------------------------------------- lookup jobs --
 
-def product_media_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lookup: one row per product with exactly one media type."""
-    return clean_lookup(tables.product_media(spark, data_dir))
+def product_media_lookup(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Clean lookup: one row per product with exactly one media type.
+
+    Products whose rows carry different media types are left out and
+    written to a ``media_type_conflicts`` report.
+    """
+    lookup = tables.product_media(spark, data_dir)
+    path = os.path.join(report_dir or fresh_dir(spark, "product-media-lookup"), "media_type_conflicts")
+    write_report(media_type_conflicts(lookup), path)
+    return clean_lookup(lookup)
 
 
 def product_media_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@
   whole files) as they land, appending typed rows and quarantined lines.
 
 No watermark is set: a delivery row that arrives a year after its report
-date must still count, so late rows are never dropped.  The aggregation
-state is bounded by the number of output groups (advertiser × medium ×
-week), not by the number of rows.  Each micro-batch's updated groups are
-merged into a :class:`~mediaspend.streaming.store.StoredTable` together with
-the batch id, and the stream checkpoint records which files were read, so a
-restart neither loses nor repeats rows: a replayed batch finds its id
-already committed and is skipped.
+date must still count, so late rows are never dropped.  The running totals
+are the stored table itself (a :class:`~mediaspend.streaming.store.StoredTable`)
+rather than streaming state: each micro-batch is aggregated as an ordinary
+DataFrame (with adaptive execution) and added to the stored totals, and the
+new snapshot is committed together with the batch id.  The stream
+checkpoint records which files were read, so a restart neither loses nor
+repeats rows: a batch replayed after its commit finds its id already in
+the store and is skipped; one replayed before it is added again, once.
 """
 
 from __future__ import annotations
@@ -46,19 +47,20 @@ def _landing(spark: SparkSession, path: str, schema: str, files_per_batch: int)
             .parquet(path))
 
 
-def _upsert(store: StoredTable, keys: list[str]):
-    """foreachBatch sink: replace the batch's groups in the store, once per batch id."""
+def _accumulate(store: StoredTable, keys: list[str], totals):
+    """foreachBatch sink: add the batch's totals to the stored ones, once per batch id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state = store.latest()
         if state is not None and state.progress.get("batch_id", -1) >= batch_id:
             return
-        batch = batch.persist()
+        added = totals(batch)
+        measures = [c for c in added.columns if c not in keys]
+        types = dict(added.dtypes)
         old = store.read()
-        table = batch if old is None else (
-            old.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
+        merged = added if old is None else old.unionByName(added)
+        table = merged.groupBy(*keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
         store.commit(table, {"batch_id": batch_id})
-        batch.unpersist()
 
     return merge
 
@@ -74,13 +76,16 @@ def stream_weekly_delivery_totals(spark: SparkSession, landing: str, product_med
     """Weekly totals kept current from delivery files in ``landing``; returns the stored table."""
     rows = _landing(spark, landing, DELIVERY_SCHEMA, files_per_batch).select(
         "advertiser_id", "report_date", "product", "cost", "impressions")
-    totals = (with_iso_week(classify(rows, product_media))
-              .groupBy(*DELIVERY_KEYS)
-              .agg(decimal_sum("cost").alias("cost"),
-                   lenient_sum("impressions", "bigint").alias("impressions"),
-                   F.count(F.lit(1)).alias("rows")))
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return (with_iso_week(classify(batch, product_media))
+                .groupBy(*DELIVERY_KEYS)
+                .agg(decimal_sum("cost").alias("cost"),
+                     lenient_sum("impressions", "bigint").alias("impressions"),
+                     F.count(F.lit(1)).alias("rows")))
+
     store = StoredTable(spark, os.path.join(work_dir, "weekly_totals"))
-    _run(totals.writeStream.outputMode("update").foreachBatch(_upsert(store, DELIVERY_KEYS)),
+    _run(rows.writeStream.foreachBatch(_accumulate(store, DELIVERY_KEYS, totals)),
          os.path.join(work_dir, "checkpoint"))
     return store.read()
 
@@ -89,11 +94,14 @@ def stream_weekly_trend_index(spark: SparkSession, landing: str, work_dir: str,
                               files_per_batch: int = 1) -> DataFrame:
     """Weekly interest index kept current from interest downloads in ``landing``."""
     rows = _landing(spark, landing, TREND_SCHEMA, files_per_batch)
-    index = (trend_interest(rows).groupBy(*TREND_KEYS)
-             .agg(lenient_sum("interest_value", "double").alias("trend_index"),
-                  F.count(F.lit(1)).alias("rows")))
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return (trend_interest(batch).groupBy(*TREND_KEYS)
+                .agg(lenient_sum("interest_value", "double").alias("trend_index"),
+                     F.count(F.lit(1)).alias("rows")))
+
     store = StoredTable(spark, os.path.join(work_dir, "weekly_index"))
-    _run(index.writeStream.outputMode("update").foreachBatch(_upsert(store, TREND_KEYS)),
+    _run(rows.writeStream.foreachBatch(_accumulate(store, TREND_KEYS, totals)),
          os.path.join(work_dir, "checkpoint"))
     return store.read()
 

@@ -117,10 +117,16 @@ def _processed_files(spark: SparkSession, store: StoredTable) -> DataFrame | Non
 
 def update_media_category_table(spark: SparkSession, plan: DataFrame, store: StoredTable,
                                 file_name: str) -> bool:
-    """Add one plan workbook; recompute only the advertiser-years it touches."""
-    processed = _processed_files(spark, store)
-    if processed is not None and processed.where(F.col("source_file") == file_name).limit(1).count():
+    """Add one plan workbook; recompute only the advertiser-years it touches.
+
+    Workbooks arrive in name order, so a name up to the last one committed
+    has been read; the processed names are also kept as a table beside
+    each snapshot.
+    """
+    state = store.latest()
+    if state is not None and file_name <= state.progress["last_file"]:
         return False
+    processed = _processed_files(spark, store)
     new_files = spark.createDataFrame([(file_name,)], "source_file string")
     files = new_files if processed is None else processed.unionByName(new_files)
     arrived = plan.join(files, "source_file", "left_semi")

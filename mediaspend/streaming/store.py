@@ -38,6 +38,7 @@ class StoredTable:
         self.spark = spark
         self.root = root
         self.commits = os.path.join(root, "_commits")
+        self._latest: Commit | None = None
 
     def _has_commits(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -46,7 +47,13 @@ class StoredTable:
         return fs.exists(path)
 
     def latest(self) -> Commit | None:
-        """The highest committed version, or None for a new table."""
+        """The highest committed version, or None for a new table.
+
+        Read from the commit log once, then kept current by :meth:`commit`;
+        one writer per store is assumed.
+        """
+        if self._latest is not None:
+            return self._latest
         if not self._has_commits():
             return None
         rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
@@ -54,7 +61,8 @@ class StoredTable:
         if not rows:
             return None
         r = rows[0]
-        return Commit(r["version"], r["snapshot"], json.loads(r["progress"]))
+        self._latest = Commit(r["version"], r["snapshot"], json.loads(r["progress"]))
+        return self._latest
 
     def read(self) -> DataFrame | None:
         commit = self.latest()
@@ -71,4 +79,5 @@ class StoredTable:
         record = self.spark.createDataFrame(
             [(version, snapshot, json.dumps(progress, default=str))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits)
-        return Commit(version, snapshot, progress)
+        self._latest = Commit(version, snapshot, progress)
+        return self._latest
