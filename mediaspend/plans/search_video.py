@@ -57,18 +57,28 @@ TABLE_COLUMNS = ["advertiser_id", "year_week", "search_original", "search_distri
 
 # ------------------------------------------------------------ building --
 
-def media_weekly(delivery: DataFrame, product_media: DataFrame, media: tuple[str, ...],
-                 legacy: bool = False) -> DataFrame:
-    """Weekly Σcost and Σimpressions of the given media, allocated per year."""
+def media_week_totals(delivery: DataFrame, product_media: DataFrame, media: tuple[str, ...],
+                      legacy: bool = False) -> DataFrame:
+    """Weekly Σcost and Σimpressions per advertiser and medium, for the given media."""
     if legacy:
         rows = legacy_week(classify_legacy(delivery, product_media))
     else:
         rows = with_iso_week(classify(delivery, product_media))
     rows = rows.where(F.col("media_type").isin(*media))
-    weekly = weekly_totals(rows, WEEK_KEYS, with_rows=False)
+    return weekly_totals(rows, WEEK_KEYS, with_rows=False)
+
+
+def allocated(weekly: DataFrame) -> DataFrame:
+    """Weekly totals with the year's spend redistributed by impressions."""
     return allocate_by_weight(weekly, "cost", "impressions", ["advertiser_id", "media_type", "iso_year"])
 
 
+def media_weekly(delivery: DataFrame, product_media: DataFrame, media: tuple[str, ...],
+                 legacy: bool = False) -> DataFrame:
+    """Weekly Σcost and Σimpressions of the given media, allocated per year."""
+    return allocated(media_week_totals(delivery, product_media, media, legacy))
+
+
 def trend_weekly(trend: DataFrame, legacy: bool = False) -> DataFrame:
     rows = trend_interest(trend)
     if legacy:
@@ -122,15 +132,20 @@ def build_search_video_table(delivery: DataFrame, product_media: DataFrame, tren
     aggregates, so the delivery table is read once for all series.
     ``grid`` replaces the spine with given (advertiser_id, year_week) rows.
     """
-    allocated = media_weekly(delivery, product_media, (SEARCH, VIDEO), legacy=legacy)
-    weekly = neutralized(allocated, trend_weekly(trend, legacy=legacy))
-    series = weekly.groupBy("advertiser_id", "year_week").agg(
+    weekly = media_week_totals(delivery, product_media, (SEARCH, VIDEO), legacy=legacy)
+    grid = spine(delivery, weeks) if grid is None else grid
+    return table_from_weekly(weekly, trend_weekly(trend, legacy=legacy), grid)
+
+
+def table_from_weekly(weekly: DataFrame, index: DataFrame, grid: DataFrame) -> DataFrame:
+    """The Search and video table from weekly totals and the weekly interest index."""
+    neutral = neutralized(allocated(weekly), index)
+    series = neutral.groupBy("advertiser_id", "year_week").agg(
         _of(SEARCH, "cost").cast("double").alias("search_original"),
         _of(SEARCH, "distributed").alias("search_distributed"),
         _of(SEARCH, "trend_neutral").alias("search_trend_neutral"),
         _of(VIDEO, "cost").cast("double").alias("video_original"),
         _of(VIDEO, "distributed").alias("video_distributed"))
-    grid = spine(delivery, weeks) if grid is None else grid
     table = align(grid, series)
     return table.na.fill(0.0, subset=TABLE_COLUMNS[2:]).select(*TABLE_COLUMNS)
 

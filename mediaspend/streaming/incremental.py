@@ -27,8 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaspend.functions import CATEGORY_SPINE, MODEL_SPINE, iso_year
-from mediaspend.operators.allocate import trend_interest
+from mediaspend.functions import CATEGORY_SPINE, MODEL_SPINE
+from mediaspend.operators.classify import SEARCH, VIDEO
 from mediaspend.operators.flights import invalid_bookings, period_spend
 from mediaspend.operators.reshape import spine
 from mediaspend.plans import campaigns, media_plan, search_video
@@ -178,56 +178,76 @@ def media_category_table_catch_up(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------ search and video table --
 
+def _add_to(old: DataFrame | None, added: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored totals plus new ones, per key, keeping each measure's type."""
+    if old is None:
+        return added
+    types = dict(added.dtypes)
+    measures = [c for c in added.columns if c not in keys]
+    return (old.unionByName(added).groupBy(*keys)
+            .agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures]))
+
+
+def _year_of_key(df: DataFrame) -> DataFrame:
+    return df.withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
+
+
 def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup: DataFrame,
                               trend: DataFrame, store: StoredTable, until: dt.datetime) -> bool:
-    """Merge rows loaded (or retrieved) up to ``until``; recompute touched advertiser-years."""
+    """Merge rows loaded (or retrieved) up to ``until``; recompute touched advertiser-years.
+
+    Only the new rows are read: they are reduced to weekly totals and a
+    weekly index, which are added to the stored ones (kept beside each
+    snapshot).  The advertiser-years they touch are then re-allocated from
+    the stored weekly tables, which hold one row per advertiser, medium and
+    week however many delivery rows arrived.
+    """
     state = store.latest()
     last = _parse_ts(state.progress["last_loaded_at"]) if state else None
     if last is not None and last >= until:
         return False
-    upto_d = delivery.where(F.col("loaded_at") <= F.lit(until))
-    upto_t = trend.where(F.col("retrieved_at") <= F.lit(until))
-    new_d, new_t = upto_d, upto_t
+    new_d = delivery.where(F.col("loaded_at") <= F.lit(until))
+    new_t = trend.where(F.col("retrieved_at") <= F.lit(until))
     if last is not None:
-        new_d = upto_d.where(F.col("loaded_at") > F.lit(last))
-        new_t = upto_t.where(F.col("retrieved_at") > F.lit(last))
-
-    touched = (new_d.select("advertiser_id", iso_year("report_date").alias("iso_year"))
-               .unionByName(trend_interest(new_t).select(
-                   "advertiser_id", (F.col("year_week") / 100).cast("int").alias("iso_year")))
+        new_d = new_d.where(F.col("loaded_at") > F.lit(last))
+        new_t = new_t.where(F.col("retrieved_at") > F.lit(last))
+
+    added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO))
+    added_index = search_video.trend_weekly(new_t)
+    old_side = (lambda name: None if state is None else
+                spark.read.parquet(f"{state.snapshot}-{name}"))
+    weekly = _add_to(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
+    index = _add_to(old_side("index"), added_index, ["advertiser_id", "year_week"])
+    new_advertisers = new_d.select("advertiser_id").distinct()
+    old_advertisers = old_side("advertisers")
+    advertisers = (new_advertisers if old_advertisers is None
+                   else old_advertisers.unionByName(new_advertisers).distinct())
+
+    touched = (added_weekly.select("advertiser_id", "iso_year")
+               .unionByName(_year_of_key(added_index).select("advertiser_id", "iso_year"))
                .distinct())
-    d_rows = upto_d.withColumn("iso_year", iso_year("report_date")).join(
-        touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year")
-    t_rows = (trend_interest(upto_t).withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
-              .join(touched, ["advertiser_id", "iso_year"], "left_semi")
-              .select("advertiser_id", "week_start", "interest"))
-    advertisers = upto_d.select("advertiser_id").distinct()
-    grid = (spine(advertisers, MODEL_SPINE)
-            .withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
+    grid = (_year_of_key(spine(advertisers, MODEL_SPINE))
             .join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"))
-    recomputed = search_video.build_search_video_table(
-        d_rows.select(*DELIVERY_MEASURES), lookup, t_rows, grid=grid)
+    recomputed = search_video.table_from_weekly(
+        weekly.join(touched, ["advertiser_id", "iso_year"], "left_semi"),
+        _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
+        grid)
 
     old = store.read()
-    zero_cols = search_video.TABLE_COLUMNS[2:]
-    if old is None:
-        known = None
-        blank_adv = advertisers
-    else:
-        known = old.select("advertiser_id").distinct()
-        blank_adv = new_d.select("advertiser_id").distinct().join(known, "advertiser_id", "left_anti")
-    blank = (spine(blank_adv, MODEL_SPINE)
-             .withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
+    blank_adv = (advertisers if old_advertisers is None
+                 else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
+    blank = (_year_of_key(spine(blank_adv, MODEL_SPINE))
              .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
-    for c in zero_cols:
+    for c in search_video.TABLE_COLUMNS[2:]:
         blank = blank.withColumn(c, F.lit(0.0))
     table = recomputed.unionByName(blank)
     if old is not None:
-        kept = (old.withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
-                .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
+        kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
+                .drop("iso_year"))
         table = kept.unionByName(table)
     store.commit(table.select(*search_video.TABLE_COLUMNS),
-                 {"last_loaded_at": _ts(until), "last_retrieved_at": _ts(until)})
+                 {"last_loaded_at": _ts(until), "last_retrieved_at": _ts(until)},
+                 extra={"weekly": weekly, "index": index, "advertisers": advertisers})
     return True
 
 
