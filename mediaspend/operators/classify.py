@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mediaspend.functions import calendar_iso_week_key, iso_week_key, iso_year
 
-# The product-to-medium table of the original Search and video sheet: three
+# The product-to-medium table of the legacy Search and video spreadsheet: three
 # Search, eight WebTV (one product listed twice) and three Display rows.
 LEGACY_PRODUCT_MEDIA = [
     ("AUCTION_SEARCH_OTHER", "Search"),
@@ -88,7 +88,7 @@ def classify(delivery: DataFrame, product_media: DataFrame, keep_unclassified: b
 
 
 def classify_legacy(delivery: DataFrame, product_media: DataFrame) -> DataFrame:
-    """Join every lookup row, as the original sheets do: duplicates multiply rows."""
+    """Join every lookup row, as legacy spreadsheets do: duplicates multiply rows."""
     return delivery.join(product_media.select("product", "media_type"), "product", "inner")
 
 

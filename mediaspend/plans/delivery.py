@@ -2,8 +2,8 @@
 
 Every job reads the daily delivery export table and the product lookup
 from ``data_dir`` and returns a DataFrame.  The lookup is cleaned first
-(one media type per product); jobs named ``legacy`` reproduce the original
-sheets' keying and lookup join to measure what those choices change.
+(one media type per product); jobs named ``legacy`` reproduce the keying
+and lookup join of legacy spreadsheets, to measure what those choices change.
 """
 
 from __future__ import annotations

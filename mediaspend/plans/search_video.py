@@ -9,7 +9,7 @@ year keeps its total.  A Search week without a usable index voids its
 year's trend-neutral spend, which :func:`trend_gaps` lists.
 
 Yearly totals include weeks outside the spine; the spine only selects the
-output rows.  ``legacy`` variants use the original sheets' calendar-year
+output rows.  ``legacy`` variants use the legacy spreadsheets' calendar-year
 week key, raw lookup join, trend keying with hand patches and 202-key spine.
 """
 
@@ -218,7 +218,7 @@ def search_video_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def search_video_table_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as the original sheets key, join and lay it out, for parity checks."""
+    """The table as legacy spreadsheets key, join and lay it out, for parity checks."""
     return build_search_video_table(*_inputs(spark, data_dir), weeks=LEGACY_MODEL_SPINE, legacy=True)
 
 

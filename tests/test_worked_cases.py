@@ -1,6 +1,6 @@
 """Small hand-derived cases for the allocation rules.
 
-Rows are made up for the tests; product codes follow the original
+Rows are made up for the tests; product codes follow the legacy
 product-to-medium sheet.
 """
 
