@@ -85,21 +85,3 @@ def neutralize(weekly: DataFrame, value: str, index: str, total: str, by: Sequen
                   .withColumn("yearly_adjusted", strict_sum("adjusted", over=w))
                   .withColumn(out, F.try_divide(F.col("adjusted") * F.col(total),
                                                 F.col("yearly_adjusted"))))
-
-
-def row_share_allocation(rows: DataFrame, value: str, weight: str, by: Sequence[str]) -> DataFrame:
-    """Per-row redistribution factor Σvalue / Σweight of each ``by`` group.
-
-    The yearly totals are a grouped aggregate joined back on the group keys
-    with null-safe equality, so raw rows are never gathered in one window
-    partition.  Adds ``yearly_value``, ``yearly_weight`` and ``factor``
-    (NULL when Σweight = 0).
-    """
-    yearly = (rows.groupBy(*by)
-              .agg(F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("yearly_value"),
-                   lenient_sum(weight, "double").alias("yearly_weight")))
-    cond = [rows[k].eqNullSafe(yearly[k]) for k in by]
-    joined = rows.join(yearly, cond, "inner")
-    for k in by:
-        joined = joined.drop(yearly[k])
-    return joined.withColumn("factor", F.try_divide(F.col("yearly_value"), F.col("yearly_weight")))
