@@ -1,0 +1 @@
+"""DataFrame steps: classification, allocation, flights and reshaping."""

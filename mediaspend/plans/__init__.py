@@ -1,0 +1 @@
+"""The jobs, each a function of (spark, data_dir), and their reference SQL."""

@@ -1,0 +1 @@
+"""Reference SQL statements (DuckDB dialect), one file per job."""

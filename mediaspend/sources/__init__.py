@@ -1,0 +1 @@
+"""Readers and writers: feed tables, CSV exports, interest downloads, workbooks."""

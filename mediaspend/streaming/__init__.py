@@ -1,0 +1 @@
+"""Incrementally merged tables and file streams with restart-safe stored tables."""
