@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from mediaspend.plans import campaigns, delivery, media_plan, search_video
+from mediaspend.plans import campaigns, delivery, exports, media_plan, search_video
 
 
 def _plan(df, capsys):
@@ -32,8 +32,17 @@ def test_mobile_filter_reaches_the_scan(spark, data_root, capsys):
 
 
 @pytest.mark.parametrize("job", [
-    delivery.weekly_delivery_totals, delivery.feed_overlap, search_video.search_spend_weekly,
+    delivery.classify_delivery, delivery.unclassified_products, delivery.weekly_delivery_totals,
+    delivery.delivery_daily_media_totals, delivery.yearly_media_cost_summary,
+    delivery.media_type_weekly_allocation, delivery.late_arrival_report,
+    delivery.delivery_duplicate_rows, delivery.export_file_summary, delivery.feed_overlap,
+    search_video.search_spend_weekly, search_video.search_video_table_legacy,
+    search_video.search_spend_reconciliation, search_video.trend_gaps, search_video.spine_coverage,
+    campaigns.campaign_iso_weekly_spend, campaigns.campaign_category_table,
+    campaigns.campaign_spend_reconciliation, campaigns.booking_reentries,
     media_plan.trp_weekly_allocation, media_plan.trp_category_allocation,
+    media_plan.trp_allocation_reconciliation, media_plan.media_category_table_legacy,
+    exports.export_line_quarantine, exports.export_file_layouts,
 ])
 def test_no_python_and_no_single_partition(spark, data_root, capsys, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.01")), capsys)
