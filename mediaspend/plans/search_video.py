@@ -192,7 +192,7 @@ TABLE_SCHEMA = ("advertiser_id bigint, year_week int, search_original double, "
 
 
 def write_search_video_table(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the table as one headed CSV and the lookup's media-type conflicts beside it."""
+    """Write the table as headed CSV parts and the lookup's media-type conflicts beside it."""
     delivery, lookup, trend = _inputs(spark, data_dir)
     write_report(media_type_conflicts(lookup), os.path.join(out_dir, "lookup_conflicts"))
     table = build_search_video_table(delivery, lookup, trend)
@@ -203,8 +203,8 @@ def write_search_video_table(spark: SparkSession, data_dir: str, out_dir: str) -
 def search_video_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weekly Search and video model table on the 2018-W01…2021-W43 spine.
 
-    The table is written as one headed CSV per run (replacing an earlier
-    one) with a report of lookup products that carry two media types, and
+    The table is written as headed CSV per run (part files in row order,
+    replacing an earlier run) with a report of lookup products that carry two media types, and
     the rows are returned as written.
     """
     out_dir = out_dir or fresh_dir(spark, "search-video-table")

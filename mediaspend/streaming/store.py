@@ -18,6 +18,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +41,14 @@ class StoredTable:
         self.commits = os.path.join(root, "_commits")
         self._latest: Commit | None = None
 
-    def _has_commits(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.commits)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+    def _commit_log(self) -> DataFrame | None:
+        """The commit records, or None while the table has never been committed."""
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def latest(self) -> Commit | None:
         """The highest committed version, or None for a new table.
@@ -54,10 +58,10 @@ class StoredTable:
         """
         if self._latest is not None:
             return self._latest
-        if not self._has_commits():
+        log = self._commit_log()
+        if log is None:
             return None
-        rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
-                .orderBy(F.col("version").desc()).limit(1).collect())
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
         if not rows:
             return None
         r = rows[0]

@@ -14,14 +14,33 @@ def test_csv_round_trip_keeps_doubles_and_nulls(spark, scratch):
     df = spark.createDataFrame([(1, 201801, 0.1 + 0.2, None), (2, 201802, 1e-17, 3.0)],
                                "advertiser_id bigint, year_week int, a double, b double")
     path = write_csv(df, os.path.join(scratch, "out.csv"), null_value="NA", order_by=["advertiser_id"])
-    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(parts) == 1
     back = read_csv(spark, path, df.schema, null_value="NA")
-    assert back.collect() == df.collect()
+    assert sorted(back.collect()) == sorted(df.collect())
     write_csv(df.limit(1), path)
     assert read_csv(spark, path, df.schema).count() == 1
 
 
+def test_ordered_csv_parts_hold_rows_in_order(spark, scratch):
+    df = spark.range(0, 3000, numPartitions=6).select(
+        ((F.col("id") * 7919) % 3000).alias("k"), (F.col("id") % 7).alias("v"))
+    # Keep the sort's shuffle partitions apart so that several parts are written.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_csv(df, os.path.join(scratch, "ordered.csv"), order_by=["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    assert len(parts) > 1
+    keys = []
+    for part in parts:
+        with open(os.path.join(path, part)) as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "k,v"
+        keys.extend(int(line.split(",")[0]) for line in lines[1:])
+    assert keys == list(range(3000))
+    assert read_csv(spark, path, df.schema).count() == 3000
+
+
 def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("k"))
     numbered = number_rows(df.repartition(5), ["k"]).collect()
