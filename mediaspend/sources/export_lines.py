@@ -17,7 +17,7 @@ quote left open), ``bad_date`` or ``bad_number``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaspend.functions.text import INTEGER
@@ -156,13 +156,26 @@ def file_layouts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Lines of every export file under ``folder``: file_name, line_no (1-based), line.
 
-    Each file is read whole (export files are bounded in size) and split
-    into numbered lines on the executor that read it; ``\r\n`` endings
-    are accepted and a final line break does not add an empty line.
+    Files are read with the splittable text source, so a large export is
+    spread over many tasks like any other input.  A line's number is its
+    position inside its split plus the lines of the file's earlier splits:
+    one count per split (a row per split, not per line) gives those offsets,
+    which are joined back to the lines by (file, split), so the lines
+    themselves are never shuffled.  ``\n``, ``\r\n`` and ``\r`` end a line,
+    a final line break adds no empty line, and an empty file has no lines.
     """
-    files = (spark.read.option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").text(folder, wholetext=True)
-             .select(F.input_file_name().alias("file_name"), F.col("value")))
-    body = F.regexp_replace(F.col("value"), r"(\r?\n)\z", "")
-    return (files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+           .text(folder)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_pos"),
+                   F.col("value").alias("line")))
+    splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_lines"),
+                                                    F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_split", "_first",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    return (raw.join(offsets, ["file_name", "_split"])
+               .select("file_name", line_no.cast("int").alias("line_no"), "line"))

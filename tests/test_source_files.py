@@ -36,6 +36,26 @@ def test_export_files_are_read_by_header(spark, scratch):
     assert len(rows) == 4
 
 
+def test_large_export_split_over_tasks_keeps_line_numbers(spark, scratch):
+    body = "".join(f"2020-01-{1 + i % 28:02d},SEARCH,{i}.25,{i}\r\n" for i in range(20000))
+    texts = {"big.csv": "ReportDate,Product,Cost,Impressions\r\n" + body,
+             "gaps.csv": "ReportDate;Product;Cost;Impressions\n\n2019-12-10;VIDEO;7,26;86\n\n"}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(text)
+    expected = sorted((name, i + 1, line) for name, text in texts.items()
+                      for i, line in enumerate(text.splitlines()))
+    # Small splits put the big file's lines into many tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        lines = read_export_files(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 4
+        got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
+
+
 def test_trend_download(spark, scratch):
     path = os.path.join(scratch, "trend.csv")
     with open(path, "w") as f:
