@@ -273,6 +273,49 @@ def spine_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.na.fill(0, subset=cols).select("advertiser_id", *cols)
 
 
+def trend_neutral_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend-neutral Search spend with the interest index keyed two ways.
+
+    Each Search week (ISO key, impression-distributed per ISO year) is
+    neutralised once against the index of the following ISO week and once
+    against the index keyed as legacy spreadsheets key it (calendar year,
+    ISO week + 1, hand patches).  The two results side by side size what
+    the legacy keying does to the model input; a year voided by a missing
+    index under one keying is NULL in that column only.
+
+    The interest rows are read once: each row carries both keys, and one
+    aggregation per (advertiser, week) gives both indexes, NULL where no
+    row maps to the week under that keying.
+    """
+    delivery, lookup, trend = _inputs(spark, data_dir)
+    rows = (trend_interest(trend)
+            .withColumn("legacy_week", legacy_trend_week_key("week_start"))
+            .select("advertiser_id", "interest_value",
+                    F.explode(F.array(
+                        F.struct(F.lit("iso").alias("keying"), F.col("year_week").alias("week")),
+                        F.struct(F.lit("legacy").alias("keying"), F.col("legacy_week").alias("week"))))
+                    .alias("k"))
+            .select("advertiser_id", "interest_value", "k.keying", F.col("k.week").alias("year_week")))
+
+    def index_of(keying: str):
+        mine = F.col("keying") == keying
+        return F.when(F.count(F.when(mine, 1)) > 0,
+                      F.coalesce(F.sum(F.when(mine, F.col("interest_value"))), F.lit(0.0)))
+
+    index = rows.groupBy("advertiser_id", "year_week").agg(
+        index_of("iso").alias("trend_index"), index_of("legacy").alias("trend_index_legacy"))
+    search = media_weekly(delivery, lookup, (SEARCH,))
+    joined = search.join(index, ["advertiser_id", "year_week"], "left")
+    by = ["advertiser_id", "media_type", "iso_year"]
+    iso = neutralize(joined, "distributed", "trend_index", "yearly_value", by).drop(
+        "adjusted", "yearly_adjusted")
+    both = neutralize(iso, "distributed", "trend_index_legacy", "yearly_value", by,
+                      out="trend_neutral_legacy")
+    return both.select("advertiser_id", "year_week", "iso_year", "distributed", "trend_index",
+                       "trend_index_legacy", "trend_neutral", "trend_neutral_legacy",
+                       (F.col("trend_neutral_legacy") - F.col("trend_neutral")).alias("difference"))
+
+
 # ------------------------------------------------------- search interest --
 
 def _trend(spark: SparkSession, data_dir: str) -> DataFrame:
