@@ -6,9 +6,13 @@ anchor (the insert date by default, as booking sheets count them) plus
 0 … n-1.  A flight of zero days gives no rows; a negative length or a
 missing date makes the booking invalid, and it is reported, not spread.
 
-Days are generated with ``explode(sequence(0, n - 1))`` inside the scan's
-stage, and callers aggregate them right away, so the day rows are never
-shuffled: only partial weekly sums cross the network.
+Per-day rows (``flight_days``) are generated with ``explode(sequence(0, n - 1))``
+inside the scan's stage.  Period totals do not need them: a flight is cut
+into segments at the period starts it crosses (Mondays for ISO weeks, the
+1st for months, 1 January + 7k for block weeks), and each segment adds
+``days × net_cost / n`` to its period.  That is one row per booking and
+period instead of one per day, built from array expressions in the scan's
+stage, and only partial period sums cross the network.
 """
 
 from __future__ import annotations
@@ -67,6 +71,50 @@ def flight_days(bookings: DataFrame, anchor: str = "insert_date",
                   .select(*carry, "day", "day_index", "days", "daily_cost"))
 
 
+def _period_starts(first: Column, last: Column, period: str) -> Column:
+    """Start dates of the periods that begin in ``(first, last]``, ascending."""
+    week, month = F.expr("INTERVAL 7 DAYS"), F.expr("INTERVAL 1 MONTH")
+    if period == "iso":
+        monday = F.next_day(first, "Mon")
+        starts = F.when(monday <= last, F.sequence(monday, last, week))
+    elif period == "month":
+        first_of_month = F.add_months(F.trunc(first, "month"), 1)
+        starts = F.when(first_of_month <= last, F.sequence(first_of_month, last, month))
+    elif period == "block":
+        blocks = F.flatten(F.transform(F.sequence(F.year(first), F.year(last)), lambda y: F.sequence(
+            F.make_date(y, F.lit(1), F.lit(1)), F.make_date(y, F.lit(12), F.lit(31)), week)))
+        starts = F.filter(blocks, lambda d: (d > first) & (d <= last))
+    else:
+        raise ValueError(f"unknown period {period!r}")
+    return F.coalesce(starts, F.array().cast("array<date>"))
+
+
+def flight_segments(bookings: DataFrame, period: str, anchor: str = "insert_date",
+                    carry: Sequence[str] = ("booking_id", "advertiser_id")) -> DataFrame:
+    """One row per booking and period its flight days touch.
+
+    Columns: ``carry``, ``segment_start`` (first flight day in the period),
+    ``segment_days`` and ``segment_cost`` = segment_days × net_cost / n.  A
+    segment never crosses a period start, so ``segment_start`` keys it.
+    """
+    n = flight_length()
+    spread = bookings.where(is_spreadable()).withColumn("days", n)
+    first = F.col(anchor)
+    last = F.date_add(first, F.col("days") - 1)
+    starts = F.concat(F.array(first), _period_starts(first, last, period))
+
+    def segment(start, i):
+        following = F.coalesce(F.try_element_at(starts, (i + 2).cast("int")), F.date_add(last, 1))
+        return F.struct(start.alias("start"), F.datediff(following, start).alias("days"))
+
+    return (spread.select(*carry, "days", "net_cost",
+                          F.explode(F.transform(starts, segment)).alias("segment"))
+                  .select(*carry, F.col("segment.start").alias("segment_start"),
+                          F.col("segment.days").alias("segment_days"),
+                          (F.col("net_cost").cast("double") / F.col("days")
+                           * F.col("segment.days")).alias("segment_cost")))
+
+
 PERIOD_KEYS = {
     "block": ("year_week", block_week_key),
     "iso": ("year_week", iso_week_key),
@@ -80,7 +128,7 @@ def period_spend(bookings: DataFrame, period: str = "block", anchor: str = "inse
     """Σ daily cost per period key and ``by``; lenient, so NULL costs give 0."""
     key, fn = PERIOD_KEYS[period]
     out = out or ("monthly_investment" if period == "month" else "weekly_investment")
-    days = flight_days(bookings, anchor=anchor, carry=tuple(by))
-    return (days.withColumn(key, fn("day"))
-                .groupBy(by[0], key, *by[1:])
-                .agg(lenient_sum("daily_cost", "double").alias(out)))
+    segments = flight_segments(bookings, period, anchor=anchor, carry=tuple(by))
+    return (segments.withColumn(key, fn("segment_start"))
+                    .groupBy(by[0], key, *by[1:])
+                    .agg(lenient_sum("segment_cost", "double").alias(out)))
