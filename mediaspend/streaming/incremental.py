@@ -3,7 +3,7 @@
 Three tables are kept current as their inputs arrive:
 
 * block-week campaign spend, as bookings arrive in ``booked_at`` order;
-* the media category table, as plan workbooks arrive one file at a time;
+* the media category table, as plan workbooks arrive (a file or a batch of files per update);
 * the Search and video table, as delivery and interest rows arrive in
   ``loaded_at`` / ``retrieved_at`` order.
 
@@ -23,6 +23,7 @@ to those years), and every other row of the stored table is kept as is.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,21 +117,24 @@ def _processed_files(spark: SparkSession, store: StoredTable) -> DataFrame | Non
 
 
 def update_media_category_table(spark: SparkSession, plan: DataFrame, store: StoredTable,
-                                file_name: str) -> bool:
-    """Add one plan workbook; recompute only the advertiser-years it touches.
+                                file_names: str | Sequence[str]) -> bool:
+    """Add one or more plan workbooks; recompute only the advertiser-years they touch.
 
     Workbooks arrive in name order, so a name up to the last one committed
-    has been read; the processed names are also kept as a table beside
-    each snapshot.
+    has been read and is skipped; the processed names are also kept as a
+    table beside each snapshot.  Returns False when nothing was new.
     """
+    names = [file_names] if isinstance(file_names, str) else list(file_names)
     state = store.latest()
-    if state is not None and file_name <= state.progress["last_file"]:
+    if state is not None:
+        names = [n for n in names if n > state.progress["last_file"]]
+    if not names:
         return False
     processed = _processed_files(spark, store)
-    new_files = spark.createDataFrame([(file_name,)], "source_file string")
+    new_files = spark.createDataFrame([(n,) for n in names], "source_file string")
     files = new_files if processed is None else processed.unionByName(new_files)
     arrived = plan.join(files, "source_file", "left_semi")
-    fresh = plan.where(F.col("source_file") == file_name)
+    fresh = plan.join(new_files, "source_file", "left_semi")
 
     touched = (media_plan.parse_plan(fresh).where(F.col("year").isNotNull())
                .select("advertiser_id", "year").distinct())
@@ -159,20 +163,26 @@ def update_media_category_table(spark: SparkSession, plan: DataFrame, store: Sto
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    store.commit(table.select(*media_plan.TABLE_COLUMNS), {"last_file": file_name},
+    store.commit(table.select(*media_plan.TABLE_COLUMNS), {"last_file": max(names)},
                  extra={"files": files})
     return True
 
 
 def media_category_table_catch_up(spark: SparkSession, data_dir: str,
-                                  store_dir: str | None = None) -> DataFrame:
-    """Add plan workbooks one file at a time, in name order, skipping processed ones."""
+                                  store_dir: str | None = None,
+                                  files_per_batch: int = 4) -> DataFrame:
+    """Add plan workbooks in name order, ``files_per_batch`` per update, skipping processed ones.
+
+    The workbook names (one per file, not per row) are listed on the driver;
+    a backlog of many files is merged in few updates instead of one Spark
+    job chain per file.
+    """
     store = StoredTable(spark, store_dir or fresh_dir(spark, "media-category-store"))
     plan = media_plan._plan(spark, data_dir)
     names = [r["source_file"] for r in
              plan.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in names:
-        update_media_category_table(spark, plan, store, name)
+    for i in range(0, len(names), files_per_batch):
+        update_media_category_table(spark, plan, store, names[i:i + files_per_batch])
     return store.read().select(*media_plan.TABLE_COLUMNS)
 
 

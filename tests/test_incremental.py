@@ -37,8 +37,14 @@ def test_campaign_update_after_partial_progress(spark, data_root, scratch):
 
 def test_category_table_by_file(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
-    out = incremental.media_category_table_catch_up(spark, d, os.path.join(scratch, "store"))
-    _same(out, media_plan.media_category_table(spark, d))
+    batch = media_plan.media_category_table(spark, d)
+    for per_batch in (1, 5):
+        store_dir = os.path.join(scratch, f"store-{per_batch}")
+        out = incremental.media_category_table_catch_up(spark, d, store_dir, files_per_batch=per_batch)
+        _same(out, batch)
+    again = incremental.media_category_table_catch_up(spark, d, store_dir, files_per_batch=5)
+    assert StoredTable(spark, store_dir).latest().version == 3
+    _same(again, batch)
 
 
 def test_search_video_table_by_arrival(spark, data_root, scratch):
