@@ -11,8 +11,9 @@ inside the scan's stage.  Period totals do not need them: a flight is cut
 into segments at the period starts it crosses (Mondays for ISO weeks, the
 1st for months, 1 January + 7k for block weeks), and each segment adds
 ``days × net_cost / n`` to its period.  That is one row per booking and
-period instead of one per day, built from array expressions in the scan's
-stage, and only partial period sums cross the network.
+period instead of one per day, computed with date arithmetic on exploded
+period indices in the scan's stage; only partial period sums cross the
+network.
 """
 
 from __future__ import annotations
@@ -71,22 +72,47 @@ def flight_days(bookings: DataFrame, anchor: str = "insert_date",
                   .select(*carry, "day", "day_index", "days", "daily_cost"))
 
 
-def _period_starts(first: Column, last: Column, period: str) -> Column:
-    """Start dates of the periods that begin in ``(first, last]``, ascending."""
-    week, month = F.expr("INTERVAL 7 DAYS"), F.expr("INTERVAL 1 MONTH")
+def _monday(d: Column) -> Column:
+    """The Monday on or before ``d``."""
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def _clip(first: Column, last: Column, period_start: Column, period_end: Column) -> Column:
+    """(start, days) of the flight days ``first``..``last`` inside one period."""
+    start = F.greatest(first, period_start)
+    return F.struct(start.alias("start"),
+                    (F.datediff(F.least(last, period_end), start) + 1).alias("days"))
+
+
+def _segments(df: DataFrame, period: str) -> DataFrame:
+    """Explode ``_first``..``_last`` into one ``segment`` per period it touches.
+
+    Periods are enumerated by index (k-th week from the first Monday, k-th
+    month from the first month, block k of each year), so the segments are
+    plain date arithmetic on the generated indices.
+    """
+    first, last, k = F.col("_first"), F.col("_last"), F.col("_k")
     if period == "iso":
-        monday = F.next_day(first, "Mon")
-        starts = F.when(monday <= last, F.sequence(monday, last, week))
-    elif period == "month":
-        first_of_month = F.add_months(F.trunc(first, "month"), 1)
-        starts = F.when(first_of_month <= last, F.sequence(first_of_month, last, month))
-    elif period == "block":
-        blocks = F.flatten(F.transform(F.sequence(F.year(first), F.year(last)), lambda y: F.sequence(
-            F.make_date(y, F.lit(1), F.lit(1)), F.make_date(y, F.lit(12), F.lit(31)), week)))
-        starts = F.filter(blocks, lambda d: (d > first) & (d <= last))
-    else:
-        raise ValueError(f"unknown period {period!r}")
-    return F.coalesce(starts, F.array().cast("array<date>"))
+        monday = _monday(first)
+        indexed = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor(F.datediff(last, monday) / 7).cast("int"))))
+        week_start = F.date_add(monday, k * 7)
+        return indexed.withColumn("segment", _clip(first, last, week_start, F.date_add(week_start, 6)))
+    if period == "month":
+        months = (F.year(last) * 12 + F.month(last)) - (F.year(first) * 12 + F.month(first))
+        indexed = df.withColumn("_k", F.explode(F.sequence(F.lit(0), months)))
+        month_start = F.add_months(F.trunc(first, "month"), k)
+        return indexed.withColumn("segment", _clip(first, last, month_start, F.last_day(month_start)))
+    if period == "block":
+        y = F.col("_year")
+        jan1 = F.make_date(y, F.lit(1), F.lit(1))
+        years = df.withColumn("_year", F.explode(F.sequence(F.year(first), F.year(last))))
+        lo = F.greatest(first, jan1)
+        hi = F.least(last, F.make_date(y, F.lit(12), F.lit(31)))
+        block = lambda d: F.floor((F.dayofyear(d) - 1) / 7).cast("int")
+        indexed = years.withColumn("_k", F.explode(F.sequence(block(lo), block(hi))))
+        block_start = F.date_add(jan1, k * 7)
+        return indexed.withColumn("segment", _clip(lo, hi, block_start, F.date_add(block_start, 6)))
+    raise ValueError(f"unknown period {period!r}")
 
 
 def flight_segments(bookings: DataFrame, period: str, anchor: str = "insert_date",
@@ -98,21 +124,14 @@ def flight_segments(bookings: DataFrame, period: str, anchor: str = "insert_date
     segment never crosses a period start, so ``segment_start`` keys it.
     """
     n = flight_length()
-    spread = bookings.where(is_spreadable()).withColumn("days", n)
-    first = F.col(anchor)
-    last = F.date_add(first, F.col("days") - 1)
-    starts = F.concat(F.array(first), _period_starts(first, last, period))
-
-    def segment(start, i):
-        following = F.coalesce(F.try_element_at(starts, (i + 2).cast("int")), F.date_add(last, 1))
-        return F.struct(start.alias("start"), F.datediff(following, start).alias("days"))
-
-    return (spread.select(*carry, "days", "net_cost",
-                          F.explode(F.transform(starts, segment)).alias("segment"))
-                  .select(*carry, F.col("segment.start").alias("segment_start"),
-                          F.col("segment.days").alias("segment_days"),
-                          (F.col("net_cost").cast("double") / F.col("days")
-                           * F.col("segment.days")).alias("segment_cost")))
+    spread = bookings.where(is_spreadable()).select(
+        *carry, n.alias("days"), "net_cost", F.col(anchor).alias("_first"),
+        F.date_add(F.col(anchor), n - 1).alias("_last"))
+    return (_segments(spread, period)
+            .select(*carry, F.col("segment.start").alias("segment_start"),
+                    F.col("segment.days").alias("segment_days"),
+                    (F.col("net_cost").cast("double") / F.col("days")
+                     * F.col("segment.days")).alias("segment_cost")))
 
 
 PERIOD_KEYS = {
