@@ -222,6 +222,29 @@ def search_video_table_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_search_video_table(*_inputs(spark, data_dir), weeks=LEGACY_MODEL_SPINE, legacy=True)
 
 
+def search_video_table_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly Search and video table against its legacy variant, measure by measure.
+
+    One row per advertiser, week and measure present in either table: the
+    value of the ISO-keyed table, the value the legacy keying gives
+    (calendar-year week key, every lookup row joined, patched trend key,
+    202-key spine) and the difference.  A week on one spine only has NULL
+    on the other side.  Both tables are one row per advertiser and spine
+    week, so the join sees at most one row per key from each side.
+    """
+    delivery, lookup, trend = _inputs(spark, data_dir)
+    current = build_search_video_table(delivery, lookup, trend)
+    legacy = build_search_video_table(delivery, lookup, trend, weeks=LEGACY_MODEL_SPINE, legacy=True)
+    keys = ["advertiser_id", "year_week"]
+
+    def long(df: DataFrame, name: str) -> DataFrame:
+        return df.unpivot(keys, TABLE_COLUMNS[2:], "measure", name)
+
+    joined = long(current, "value").join(long(legacy, "compat_value"), [*keys, "measure"], "full_outer")
+    return joined.select(*keys, "measure", "value", "compat_value",
+                         (F.col("compat_value") - F.col("value")).alias("difference"))
+
+
 def search_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser and ISO year: does redistribution keep the Search cost?"""
     weekly = search_spend_weekly(spark, data_dir).withColumn(
