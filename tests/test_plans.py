@@ -38,6 +38,8 @@ def test_mobile_filter_reaches_the_scan(spark, data_root, capsys):
     delivery.delivery_duplicate_rows, delivery.export_file_summary, delivery.feed_overlap,
     search_video.search_spend_weekly, search_video.search_video_table_legacy,
     search_video.search_spend_reconciliation, search_video.trend_gaps, search_video.spine_coverage,
+    search_video.trend_neutral_sensitivity, search_video.search_video_table_parity,
+    media_plan.plan_booking_comparison,
     campaigns.campaign_iso_weekly_spend, campaigns.campaign_category_table,
     campaigns.campaign_spend_reconciliation, campaigns.booking_reentries,
     media_plan.trp_weekly_allocation, media_plan.trp_category_allocation,
@@ -54,3 +56,10 @@ def test_campaign_days_are_summed_before_the_shuffle(spark, data_root, capsys):
     plan = _plan(campaigns.campaign_iso_weekly_spend(spark, os.path.join(data_root, "sf0.01")), capsys)
     head = plan.split("\n\n")[0]
     assert head.index("Exchange") < head.index("Generate")
+
+
+def test_sensitivity_reads_the_interest_table_once(spark, data_root, capsys):
+    plan = _plan(search_video.trend_neutral_sensitivity(spark, os.path.join(data_root, "sf0.01")), capsys)
+    scans = [line for line in plan.splitlines()
+             if line.startswith("ReadSchema: struct<advertiser_id:bigint,week_start:date,interest:string>")]
+    assert len(scans) == 1
