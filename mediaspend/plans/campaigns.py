@@ -24,6 +24,7 @@ from mediaspend.operators.flights import (
     is_spreadable,
     period_spend,
 )
+from mediaspend.operators.repeats import repeated_rows
 from mediaspend.operators.reshape import align, category_columns, spine
 from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
@@ -104,12 +105,10 @@ def booking_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of bookings equal in every column except the booking id."""
     bookings = tables.bookings(spark, data_dir)
     keys = [c for c in bookings.columns if c != "booking_id"]
-    groups = bookings.groupBy(*keys).agg(F.min("booking_id").alias("first_booking_id"),
-                                         F.count(F.lit(1)).alias("copies"))
-    return (groups.where(F.col("copies") > 1)
-                  .select("first_booking_id", "advertiser_id", "copies", "net_cost",
-                          ((F.col("copies") - 1) * F.col("net_cost")).cast("decimal(38,2)")
-                          .alias("extra_cost")))
+    groups = repeated_rows(bookings, keys, F.min("booking_id").alias("first_booking_id"))
+    return groups.select("first_booking_id", "advertiser_id", "copies", "net_cost",
+                         ((F.col("copies") - 1) * F.col("net_cost")).cast("decimal(38,2)")
+                         .alias("extra_cost"))
 
 
 def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mediaspend.functions import calendar_iso_week_key, decimal_sum, iso_week_key, iso_year, lenient_sum
 from mediaspend.operators.allocate import allocate_by_weight, weekly_totals
+from mediaspend.operators.repeats import repeats_by
 from mediaspend.operators.classify import (
     classify,
     classify_legacy,
@@ -157,16 +158,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str, max_lag_days: int =
 def delivery_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeated rows per advertiser and export file, with the cost they add.
 
-    Rows are first counted per distinct content (one shuffle on all
-    columns, partially aggregated), then rolled up per file.
+    Repeats are found from row fingerprints first, so only rows that may
+    have a copy are shuffled whole (see :mod:`mediaspend.operators.repeats`);
+    row counts per file are a separate partial count.
     """
-    rows = tables.delivery(spark, data_dir)
-    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    extra = F.when(F.col("copies") > 1, F.col("cost") * (F.col("copies") - 1))
-    return (groups.groupBy("advertiser_id", "export_file")
-            .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                 decimal_sum(extra).alias("extra_cost"))
-            .where(F.col("rows") > F.col("distinct_rows")))
+    return repeats_by(tables.delivery(spark, data_dir), ["advertiser_id", "export_file"],
+                      "cost", "extra_cost")
 
 
 def export_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
