@@ -94,7 +94,8 @@ def _segments(df: DataFrame, period: str) -> DataFrame:
     first, last, k = F.col("_first"), F.col("_last"), F.col("_k")
     if period == "iso":
         monday = _monday(first)
-        indexed = df.withColumn("_k", F.explode(F.sequence(F.lit(0), F.floor(F.datediff(last, monday) / 7).cast("int"))))
+        weeks = F.floor(F.datediff(last, monday) / 7).cast("int")
+        indexed = df.withColumn("_k", F.explode(F.sequence(F.lit(0), weeks)))
         week_start = F.date_add(monday, k * 7)
         return indexed.withColumn("segment", _clip(first, last, week_start, F.date_add(week_start, 6)))
     if period == "month":
@@ -121,7 +122,9 @@ def flight_segments(bookings: DataFrame, period: str, anchor: str = "insert_date
 
     Columns: ``carry``, ``segment_start`` (first flight day in the period),
     ``segment_days`` and ``segment_cost`` = segment_days × net_cost / n.  A
-    segment never crosses a period start, so ``segment_start`` keys it.
+    segment never crosses a period start, so ``segment_start`` keys it.  The
+    anchor date must be present (bookings always carry an insert date, and
+    a spreadable flight has a start date).
     """
     n = flight_length()
     spread = bookings.where(is_spreadable()).select(
