@@ -7,6 +7,8 @@ different rows and must not count as repeats of each other.
 
 from decimal import Decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mediaspend.operators.repeats import repeated_rows, repeats_by
@@ -24,10 +26,10 @@ ROWS = [
 
 def test_fingerprints_match_grouping_by_every_column(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(4)
-    got = sorted(tuple(r) for r in repeated_rows(df).collect())
+    got = sorted((tuple(r) for r in repeated_rows(df).collect()), key=repr)
     brute = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
              .where(F.col("copies") > 1).collect())
-    assert got == sorted(tuple(r) for r in brute)
+    assert got == sorted((tuple(r) for r in brute), key=repr)
     assert ("f1", None, 1, Decimal("1.00"), 2) not in got
 
 
@@ -37,3 +39,21 @@ def test_repeats_per_file(spark):
            for r in repeats_by(df, ["file"], "cost", "extra_cost").collect()}
     assert got == {"f1": (7, 4, Decimal("5.00")), "f2": (3, 2, Decimal("0.00")),
                    "f4": (500, 1, Decimal("4.99"))}
+
+
+small = st.sampled_from([None, 0, 1])
+rows = st.lists(st.tuples(st.sampled_from(["f1", "f2"]), small, small,
+                          st.sampled_from([None, Decimal("1.00"), Decimal("2.50")])),
+                min_size=1, max_size=40)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rows)
+def test_repeated_rows_equal_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = sorted((tuple(r) for r in repeated_rows(df).collect()), key=repr)
+    counts = {}
+    for r in rows:
+        counts[r] = counts.get(r, 0) + 1
+    expected = sorted((r + (n,) for r, n in counts.items() if n > 1), key=repr)
+    assert got == expected
