@@ -163,6 +163,7 @@ def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     which are joined back to the lines by (file, split), so the lines
     themselves are never shuffled.  ``\n``, ``\r\n`` and ``\r`` end a line,
     a final line break adds no empty line, and an empty file has no lines.
+    Compressed files (``.gz``) are decompressed on read as one split each.
     """
     raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
            .text(folder)

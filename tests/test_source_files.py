@@ -4,6 +4,7 @@ The files are made up for the test.
 """
 
 import datetime as dt
+import gzip
 import os
 from decimal import Decimal
 
@@ -56,6 +57,17 @@ def test_large_export_split_over_tasks_keeps_line_numbers(spark, scratch):
     assert got == expected
 
 
+def test_compressed_exports_are_read_whole(spark, scratch):
+    text = "ReportDate,Product,Cost,Impressions\n" + "".join(
+        f"2020-02-{1 + i % 28:02d},SEARCH,{i}.00,{i}\n" for i in range(500))
+    with gzip.open(os.path.join(scratch, "zipped.csv.gz"), "wt", newline="") as f:
+        f.write(text)
+    lines = read_export_files(spark, scratch, pattern="*.csv.gz")
+    got = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [(i + 1, line) for i, line in enumerate(text.splitlines())]
+    assert parsed_rows(parse_lines(lines)).count() == 500
+
+
 def test_trend_download(spark, scratch):
     path = os.path.join(scratch, "trend.csv")
     with open(path, "w") as f:
