@@ -66,10 +66,16 @@ def _sheet_part(zf: zipfile.ZipFile, sheet: str) -> str | None:
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    """The shared string table, parsed as a stream (each entry freed once read)."""
     if "xl/sharedStrings.xml" not in zf.namelist():
         return []
-    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{MAIN}t")) for si in root.iter(f"{MAIN}si")]
+    out = []
+    with zf.open("xl/sharedStrings.xml") as part:
+        for _, si in ET.iterparse(part):
+            if si.tag == f"{MAIN}si":
+                out.append("".join(t.text or "" for t in si.iter(f"{MAIN}t")))
+                si.clear()
+    return out
 
 
 def _cell_text(c: ET.Element, shared: list[str]) -> str | None:
@@ -104,20 +110,24 @@ def read_range(content: bytes, sheet: str, cell_range: str, types: Sequence[str]
     c0, r0, c1, r1 = parse_range(cell_range)
     if c1 - c0 + 1 != len(types):
         raise ValueError(f"{cell_range} has {c1 - c0 + 1} columns but {len(types)} types were given")
+    rows: dict[int, dict[int, str | None]] = {}
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         part = _sheet_part(zf, sheet)
         if part is None:
             return []
         shared = _shared_strings(zf)
-        root = ET.fromstring(zf.read(part))
-    rows: dict[int, dict[int, str | None]] = {}
-    for c in root.iter(f"{MAIN}c"):
-        m = re.fullmatch(r"([A-Z]+)(\d+)", c.get("r", ""))
-        if not m:
-            continue
-        col, row = column_number(m.group(1)), int(m.group(2))
-        if c0 <= col <= c1 and row > r0 and (r1 is None or row <= r1):
-            rows.setdefault(row, {})[col] = _cell_text(c, shared)
+        # The sheet is parsed as a stream: each row's elements are freed once
+        # read, so a large sheet never sits in memory as a whole tree.
+        with zf.open(part) as xml:
+            for _, el in ET.iterparse(xml):
+                if el.tag == f"{MAIN}c":
+                    m = re.fullmatch(r"([A-Z]+)(\d+)", el.get("r", ""))
+                    if m:
+                        col, row = column_number(m.group(1)), int(m.group(2))
+                        if c0 <= col <= c1 and row > r0 and (r1 is None or row <= r1):
+                            rows.setdefault(row, {})[col] = _cell_text(el, shared)
+                elif el.tag == f"{MAIN}row":
+                    el.clear()
     out = []
     for row in sorted(rows):
         cells = rows[row]
