@@ -29,7 +29,7 @@ from mediaspend.functions import decimal_sum, lenient_sum
 from mediaspend.operators.allocate import trend_interest
 from mediaspend.operators.classify import classify, with_iso_week
 from mediaspend.sources.export_lines import parse_lines, parsed_rows, rejected_lines
-from mediaspend.streaming.store import StoredTable
+from mediaspend.streaming.store import StoredTable, add_totals
 
 DELIVERY_SCHEMA = ("advertiser_id bigint, report_date date, product string, cost decimal(18,2), "
                    "impressions bigint, clicks bigint, campaign_name string, export_file string, "
@@ -54,13 +54,7 @@ def _accumulate(store: StoredTable, keys: list[str], totals):
         state = store.latest()
         if state is not None and state.progress.get("batch_id", -1) >= batch_id:
             return
-        added = totals(batch)
-        measures = [c for c in added.columns if c not in keys]
-        types = dict(added.dtypes)
-        old = store.read()
-        merged = added if old is None else old.unionByName(added)
-        table = merged.groupBy(*keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
-        store.commit(table, {"batch_id": batch_id})
+        store.commit(add_totals(store.read(), totals(batch), keys), {"batch_id": batch_id})
 
     return merge
 

@@ -36,7 +36,7 @@ from mediaspend.plans import campaigns, media_plan, search_video
 from mediaspend.plans.delivery import DELIVERY_MEASURES
 from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
-from mediaspend.streaming.store import StoredTable
+from mediaspend.streaming.store import StoredTable, add_totals
 
 CAMPAIGN_KEYS = ["advertiser_id", "year_week", "channel", "sub_channel", "category"]
 
@@ -81,11 +81,9 @@ def update_campaign_weekly_spend(spark: SparkSession, bookings: DataFrame, store
     arrived = bookings.where(F.col("booked_at") <= F.lit(until))
     if last is not None:
         arrived = arrived.where(F.col("booked_at") > F.lit(last))
-    added = period_spend(arrived, "block", by=campaigns.GROUP)
-    old = store.read()
-    merged = added if old is None else old.unionByName(added)
-    table = (merged.groupBy(*CAMPAIGN_KEYS)
-             .agg(F.sum("weekly_investment").alias("weekly_investment")))
+    added = (period_spend(arrived, "block", by=campaigns.GROUP)
+             .select(*CAMPAIGN_KEYS, "weekly_investment"))
+    table = add_totals(store.read(), added, CAMPAIGN_KEYS)
     store.commit(table, {"last_booked_at": _ts(until)},
                  extra={"invalid_bookings": invalid_bookings(arrived)})
     return True
@@ -188,16 +186,6 @@ def media_category_table_catch_up(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------ search and video table --
 
-def _add_to(old: DataFrame | None, added: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored totals plus new ones, per key, keeping each measure's type."""
-    if old is None:
-        return added
-    types = dict(added.dtypes)
-    measures = [c for c in added.columns if c not in keys]
-    return (old.unionByName(added).groupBy(*keys)
-            .agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures]))
-
-
 def _year_of_key(df: DataFrame) -> DataFrame:
     return df.withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
 
@@ -226,8 +214,8 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
     added_index = search_video.trend_weekly(new_t)
     old_side = (lambda name: None if state is None else
                 spark.read.parquet(f"{state.snapshot}-{name}"))
-    weekly = _add_to(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
-    index = _add_to(old_side("index"), added_index, ["advertiser_id", "year_week"])
+    weekly = add_totals(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
+    index = add_totals(old_side("index"), added_index, ["advertiser_id", "year_week"])
     new_advertisers = new_d.select("advertiser_id").distinct()
     old_advertisers = old_side("advertisers")
     advertisers = (new_advertisers if old_advertisers is None

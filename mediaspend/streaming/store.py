@@ -13,9 +13,12 @@ on any file system the cluster uses.
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -85,3 +88,27 @@ class StoredTable:
         record.coalesce(1).write.mode("append").parquet(self.commits)
         self._latest = Commit(version, snapshot, progress)
         return self._latest
+
+
+def add_totals(old: DataFrame | None, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored totals with a batch of new totals added, key by key.
+
+    ``added`` holds one row per key.  Stored rows whose key the batch does
+    not touch are kept as they are, by an anti-join against the batch's keys
+    (small per batch, so adaptive execution broadcasts them and the stored
+    table is not shuffled); only the touched keys are summed with the new
+    rows.  Keys match with NULL equal to NULL; measures keep the types of
+    ``added``.
+    """
+    if old is None:
+        return added
+    keys = list(keys)
+    types = dict(added.dtypes)
+    measures = [c for c in added.columns if c not in keys]
+    touched = added.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_touched_{k}")) for k in keys])
+    typed = [F.col(m).cast(types[m]).alias(m) for m in measures]
+    kept = old.join(touched, same, "left_anti").select(*keys, *typed)
+    changed = (old.join(touched, same, "left_semi").select(*keys, *measures).unionByName(added)
+               .groupBy(*keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures]))
+    return kept.unionByName(changed)
