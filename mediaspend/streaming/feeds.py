@@ -54,7 +54,11 @@ def _accumulate(store: StoredTable, keys: list[str], totals):
         state = store.latest()
         if state is not None and state.progress.get("batch_id", -1) >= batch_id:
             return
-        store.commit(add_totals(store.read(), totals(batch), keys), {"batch_id": batch_id})
+        added = totals(batch).persist()
+        try:
+            store.commit(add_totals(store.read(), added, keys), {"batch_id": batch_id})
+        finally:
+            added.unpersist()
 
     return merge
 

@@ -82,10 +82,13 @@ def update_campaign_weekly_spend(spark: SparkSession, bookings: DataFrame, store
     if last is not None:
         arrived = arrived.where(F.col("booked_at") > F.lit(last))
     added = (period_spend(arrived, "block", by=campaigns.GROUP)
-             .select(*CAMPAIGN_KEYS, "weekly_investment"))
-    table = add_totals(store.read(), added, CAMPAIGN_KEYS)
-    store.commit(table, {"last_booked_at": _ts(until)},
-                 extra={"invalid_bookings": invalid_bookings(arrived)})
+             .select(*CAMPAIGN_KEYS, "weekly_investment").persist())
+    try:
+        table = add_totals(store.read(), added, CAMPAIGN_KEYS)
+        store.commit(table, {"last_booked_at": _ts(until)},
+                     extra={"invalid_bookings": invalid_bookings(arrived)})
+    finally:
+        added.unpersist()
     return True
 
 
@@ -210,42 +213,46 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
         new_d = new_d.where(F.col("loaded_at") > F.lit(last))
         new_t = new_t.where(F.col("retrieved_at") > F.lit(last))
 
-    added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO))
-    added_index = search_video.trend_weekly(new_t)
-    old_side = (lambda name: None if state is None else
-                spark.read.parquet(f"{state.snapshot}-{name}"))
-    weekly = add_totals(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
-    index = add_totals(old_side("index"), added_index, ["advertiser_id", "year_week"])
-    new_advertisers = new_d.select("advertiser_id").distinct()
-    old_advertisers = old_side("advertisers")
-    advertisers = (new_advertisers if old_advertisers is None
-                   else old_advertisers.unionByName(new_advertisers).distinct())
-
-    touched = (added_weekly.select("advertiser_id", "iso_year")
-               .unionByName(_year_of_key(added_index).select("advertiser_id", "iso_year"))
-               .distinct())
-    grid = (_year_of_key(spine(advertisers, MODEL_SPINE))
-            .join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"))
-    recomputed = search_video.table_from_weekly(
-        weekly.join(touched, ["advertiser_id", "iso_year"], "left_semi"),
-        _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
-        grid)
-
-    old = store.read()
-    blank_adv = (advertisers if old_advertisers is None
-                 else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
-    blank = (_year_of_key(spine(blank_adv, MODEL_SPINE))
-             .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
-    for c in search_video.TABLE_COLUMNS[2:]:
-        blank = blank.withColumn(c, F.lit(0.0))
-    table = recomputed.unionByName(blank)
-    if old is not None:
-        kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
-                .drop("iso_year"))
-        table = kept.unionByName(table)
-    store.commit(table.select(*search_video.TABLE_COLUMNS),
-                 {"last_loaded_at": _ts(until), "last_retrieved_at": _ts(until)},
-                 extra={"weekly": weekly, "index": index, "advertisers": advertisers})
+    added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO)).persist()
+    added_index = search_video.trend_weekly(new_t).persist()
+    try:
+        old_side = (lambda name: None if state is None else
+                    spark.read.parquet(f"{state.snapshot}-{name}"))
+        weekly = add_totals(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
+        index = add_totals(old_side("index"), added_index, ["advertiser_id", "year_week"])
+        new_advertisers = new_d.select("advertiser_id").distinct()
+        old_advertisers = old_side("advertisers")
+        advertisers = (new_advertisers if old_advertisers is None
+                       else old_advertisers.unionByName(new_advertisers).distinct())
+
+        touched = (added_weekly.select("advertiser_id", "iso_year")
+                   .unionByName(_year_of_key(added_index).select("advertiser_id", "iso_year"))
+                   .distinct())
+        grid = (_year_of_key(spine(advertisers, MODEL_SPINE))
+                .join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"))
+        recomputed = search_video.table_from_weekly(
+            weekly.join(touched, ["advertiser_id", "iso_year"], "left_semi"),
+            _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
+            grid)
+
+        old = store.read()
+        blank_adv = (advertisers if old_advertisers is None
+                     else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
+        blank = (_year_of_key(spine(blank_adv, MODEL_SPINE))
+                 .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
+        for c in search_video.TABLE_COLUMNS[2:]:
+            blank = blank.withColumn(c, F.lit(0.0))
+        table = recomputed.unionByName(blank)
+        if old is not None:
+            kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
+                    .drop("iso_year"))
+            table = kept.unionByName(table)
+        store.commit(table.select(*search_video.TABLE_COLUMNS),
+                     {"last_loaded_at": _ts(until), "last_retrieved_at": _ts(until)},
+                     extra={"weekly": weekly, "index": index, "advertisers": advertisers})
+    finally:
+        added_weekly.unpersist()
+        added_index.unpersist()
     return True
 
 

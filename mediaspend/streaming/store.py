@@ -90,15 +90,24 @@ class StoredTable:
         return self._latest
 
 
-def add_totals(old: DataFrame | None, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Most batch keys broadcast to every task when merging into a stored table
+# (a few columns per key, so well under 100 MB); larger batches are joined
+# by key with a shuffle instead.
+BROADCAST_KEY_ROWS = 500_000
+
+
+def add_totals(old: DataFrame | None, added: DataFrame, keys: Sequence[str],
+               broadcast_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
     """Stored totals with a batch of new totals added, key by key.
 
     ``added`` holds one row per key.  Stored rows whose key the batch does
-    not touch are kept as they are, by an anti-join against the batch's keys
-    (small per batch, so adaptive execution broadcasts them and the stored
-    table is not shuffled); only the touched keys are summed with the new
-    rows.  Keys match with NULL equal to NULL; measures keep the types of
-    ``added``.
+    not touch are kept as they are, by an anti-join against the batch's
+    keys; only the touched keys are summed with the new rows.  The batch's
+    keys are counted first and, when there are at most ``broadcast_rows``,
+    broadcast, so the stored table is read but never shuffled; a larger
+    batch is joined by key.  Callers persist ``added`` so that the count and
+    the merge share one computation.  Keys match with NULL equal to NULL;
+    measures keep the types of ``added``.
     """
     if old is None:
         return added
@@ -106,6 +115,8 @@ def add_totals(old: DataFrame | None, added: DataFrame, keys: Sequence[str]) ->
     types = dict(added.dtypes)
     measures = [c for c in added.columns if c not in keys]
     touched = added.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+    if added.count() <= broadcast_rows:
+        touched = F.broadcast(touched)
     same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_touched_{k}")) for k in keys])
     typed = [F.col(m).cast(types[m]).alias(m) for m in measures]
     kept = old.join(touched, same, "left_anti").select(*keys, *typed)

@@ -23,9 +23,20 @@ def test_added_totals_equal_a_full_regroup(spark):
         (2, None, Decimal("7.00"), 2), (4, 201801, Decimal("9.00"), 9),
     ], SCHEMA)
     keys = ["advertiser_id", "week"]
-    got = sorted((tuple(r) for r in add_totals(old, added, keys).collect()), key=repr)
     brute = (old.unionByName(added).groupBy(*keys)
              .agg(F.sum("cost").cast("decimal(28,2)").alias("cost"), F.sum("rows").alias("rows")))
-    assert got == sorted((tuple(r) for r in brute.collect()), key=repr)
-    assert len(got) == 6
+    expected = sorted((tuple(r) for r in brute.collect()), key=repr)
+    assert len(expected) == 6
+    for limit in (0, 1000):  # joined by key beyond the limit, broadcast under it
+        got = sorted((tuple(r) for r in add_totals(old, added, keys, limit).collect()), key=repr)
+        assert got == expected
     assert add_totals(None, added, keys) is added
+
+
+def test_small_batches_are_broadcast(spark, capsys):
+    old = spark.range(0, 1000).selectExpr("id AS advertiser_id", "CAST(id % 7 AS INT) AS week",
+                                          "CAST(id AS DECIMAL(28,2)) AS cost", "id AS rows")
+    added = old.limit(3)
+    add_totals(old, added, ["advertiser_id", "week"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
