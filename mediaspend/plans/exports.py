@@ -9,21 +9,29 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from mediaspend.session import ensure_checkpoint_dir, fresh_dir
+from mediaspend.session import fresh_dir
 from mediaspend.sources import tables
 from mediaspend.sources.export_lines import file_layouts, parse_lines, parsed_rows, rejected_lines
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Parse ``lines`` once, write ``delivery`` and ``quarantine`` tables under ``out_dir``."""
-    ensure_checkpoint_dir(spark)
-    parsed = parse_lines(lines).checkpoint(eager=True)
-    delivery_path = os.path.join(out_dir, "delivery")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    parsed_rows(parsed).write.mode("overwrite").parquet(delivery_path)
-    rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    """Parse ``lines`` once, write ``delivery`` and ``quarantine`` tables under ``out_dir``.
+
+    The parse is kept on the executors' local disks for the two writes; its
+    lineage is one scan, a header join and column expressions, so a block
+    lost with an executor is recomputed from the lines with the same result.
+    """
+    parsed = parse_lines(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        delivery_path = os.path.join(out_dir, "delivery")
+        quarantine_path = os.path.join(out_dir, "quarantine")
+        parsed_rows(parsed).write.mode("overwrite").parquet(delivery_path)
+        rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return delivery_path, quarantine_path
 
 
