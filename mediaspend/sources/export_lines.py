@@ -27,17 +27,24 @@ REPORT_DATE, PRODUCT, COST, IMPRESSIONS, ACCOUNT = "ReportDate", "Product", "Cos
 MISSING = "NA"
 REJECT_REASONS = ("empty", "header", "field_count", "bad_date", "bad_number")
 
+# Most file headers broadcast to every task; more files are joined by name.
+BROADCAST_FILES = 100_000
+
 PARSED_COLUMNS = ["file_name", "line_no", "advertiser_id", "report_date", "product", "cost", "impressions"]
 
 
 def _field(sep: str) -> str:
-    """One field: quoted with doubled quotes inside, or unquoted without ``sep``."""
-    return rf'"(?:[^"]|"")*"|[^"{sep}][^{sep}]*|'
+    """One field: quoted with doubled quotes inside, or unquoted without ``sep``.
+
+    Repetitions are possessive: they never backtrack, so a field or line of
+    any length is matched without recursion.
+    """
+    return rf'"[^"]*+(?:""[^"]*+)*+"|[^"{sep}][^{sep}]*+|'
 
 
 def _line_pattern(sep: str) -> str:
     f = _field(sep)
-    return rf"\A(?:{f})(?:{sep}(?:{f}))*\z"
+    return rf"\A(?:{f})(?:{sep}(?:{f}))*+\z"
 
 
 def _split_pattern(sep: str) -> str:
@@ -101,10 +108,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header, with its parsed values and reject reason.
 
     Columns: file_name, line_no, line, reason (NULL when parsed) and the
-    delivery columns of PARSED_COLUMNS.
+    delivery columns of PARSED_COLUMNS.  Lines of a file without a header
+    line are rejected for their field count.  The headers, one row per file,
+    are counted and broadcast up to BROADCAST_FILES, so lines are not shuffled.
     """
     headers = file_headers(lines)
-    body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "inner")
+    if headers.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
+    body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     semi = F.col("separator") == ";"
     line = F.col("line")
     fields = F.when(well_formed(line, semi), F.transform(split_fields(line, semi), unquote))
@@ -124,7 +135,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     reason = (F.when(line == "", "empty")
               .when(line == F.col("header"), "header")
-              .when(F.col("fields").isNull() | (F.size("fields") != F.size("names")), "field_count")
+              .when(F.col("fields").isNull() | F.col("names").isNull() | (F.size("fields") != F.size("names")), "field_count")
               .when(report_date.isNull(), "bad_date")
               .when(~(cost_ok & impressions_ok & account_ok), "bad_number"))
     return body.select(

@@ -141,3 +141,13 @@ def test_layouts_add_up(spark):
     for name, lines_ in FILES.items():
         r = rows[name]
         assert r["lines"] == len(lines_) == 1 + r["parsed"] + r["rejected"]
+
+
+def test_very_long_lines_and_files_without_header(spark):
+    long = "x" * 1_000_000
+    rows = [("a.csv", 1, "ReportDate,Product,Cost,Impressions"), ("a.csv", 2, f'2020-01-05,"{long}",1.50,10'),
+            ("a.csv", 3, f'2020-01-05,"{long}'), ("a.csv", 4, "," * 500_000), ("b.csv", 2, "2020-01-05,X,1,1")]
+    got = {(r["file_name"], r["line_no"]): (r["reason"], r["product"]) for r in parse_lines(
+        spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()}
+    assert got[("a.csv", 2)] == (None, long)
+    assert [got[key][0] for key in (("a.csv", 3), ("a.csv", 4), ("b.csv", 2))] == ["field_count"] * 3
