@@ -45,6 +45,17 @@ def _ts(value) -> str | None:
     return None if value is None else value.isoformat(sep=" ")
 
 
+def _latest(rows: DataFrame, column: str) -> str | None:
+    """The largest timestamp of the rows, as progress records hold it."""
+    return _ts(rows.agg(F.max(column)).first()[0])
+
+
+def _newer(rows: DataFrame, column: str, last: str | None, until: dt.datetime) -> DataFrame:
+    """Rows after the last one read, up to ``until``."""
+    rows = rows.where(F.col(column) <= F.lit(until))
+    return rows if last is None else rows.where(F.col(column) > F.lit(_parse_ts(last)))
+
+
 def _parse_ts(text: str | None) -> dt.datetime | None:
     return None if text is None else dt.datetime.fromisoformat(text)
 
@@ -72,20 +83,21 @@ def update_campaign_weekly_spend(spark: SparkSession, bookings: DataFrame, store
                                  until: dt.datetime) -> bool:
     """Merge bookings with ``last < booked_at <= until`` into the stored weekly spend.
 
-    Returns False when the store is already past ``until``.
+    ``last`` is the largest ``booked_at`` read so far, so bookings that arrive
+    later in a period already begun are merged by the next update.  A booking
+    that arrives after others with exactly its ``booked_at`` were read is not.
+    Returns False when nothing new has arrived.
     """
     state = store.latest()
-    last = _parse_ts(state.progress["last_booked_at"]) if state else None
-    if last is not None and last >= until:
+    arrived = _newer(bookings, "booked_at", state.progress["last_booked_at"] if state else None, until)
+    latest = _latest(arrived, "booked_at")
+    if latest is None:
         return False
-    arrived = bookings.where(F.col("booked_at") <= F.lit(until))
-    if last is not None:
-        arrived = arrived.where(F.col("booked_at") > F.lit(last))
     added = (period_spend(arrived, "block", by=campaigns.GROUP)
              .select(*CAMPAIGN_KEYS, "weekly_investment").persist())
     try:
         table = add_totals(store.read(), added, CAMPAIGN_KEYS)
-        store.commit(table, {"last_booked_at": _ts(until)},
+        store.commit(table, {"last_booked_at": latest},
                      extra={"invalid_bookings": invalid_bookings(arrived)})
     finally:
         added.unpersist()
@@ -98,7 +110,7 @@ def campaign_weekly_spend_catch_up(spark: SparkSession, data_dir: str, store_dir
 
     Bookings are taken in ``booked_at`` order, ``unit`` by ``unit``; each step
     merges the groups the new bookings touch and records the last
-    ``booked_at`` bound it covered, so a rerun resumes where the last commit
+    ``booked_at`` it read, so a rerun resumes where the last commit
     ended.  Returns the stored table after the last step.
     """
     store = StoredTable(spark, store_dir or fresh_dir(spark, "campaign-weekly-spend-store"))
@@ -121,17 +133,18 @@ def update_media_category_table(spark: SparkSession, plan: DataFrame, store: Sto
                                 file_names: str | Sequence[str]) -> bool:
     """Add one or more plan workbooks; recompute only the advertiser-years they touch.
 
-    Workbooks arrive in name order, so a name up to the last one committed
-    has been read and is skipped; the processed names are also kept as a
-    table beside each snapshot.  Returns False when nothing was new.
+    The names processed so far are kept as a table beside each snapshot and
+    decide which workbooks are new, in whatever order they arrive.  Returns
+    False when none is.
     """
     names = [file_names] if isinstance(file_names, str) else list(file_names)
-    state = store.latest()
-    if state is not None:
-        names = [n for n in names if n > state.progress["last_file"]]
+    processed = _processed_files(spark, store)
+    new_files = spark.createDataFrame([(n,) for n in names], "source_file string").distinct()
+    if processed is not None:
+        new_files = new_files.join(processed, "source_file", "left_anti")
+    names = [row["source_file"] for row in new_files.collect()]
     if not names:
         return False
-    processed = _processed_files(spark, store)
     new_files = spark.createDataFrame([(n,) for n in names], "source_file string")
     files = new_files if processed is None else processed.unionByName(new_files)
     arrived = plan.join(files, "source_file", "left_semi")
@@ -164,7 +177,7 @@ def update_media_category_table(spark: SparkSession, plan: DataFrame, store: Sto
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    store.commit(table.select(*media_plan.TABLE_COLUMNS), {"last_file": max(names)},
+    store.commit(table.select(*media_plan.TABLE_COLUMNS), {"files_added": len(names)},
                  extra={"files": files})
     return True
 
@@ -174,16 +187,19 @@ def media_category_table_catch_up(spark: SparkSession, data_dir: str,
                                   files_per_batch: int = 4) -> DataFrame:
     """Add plan workbooks in name order, ``files_per_batch`` per update, skipping processed ones.
 
-    The workbook names (one per file, not per row) are listed on the driver;
-    a backlog of many files is merged in few updates instead of one Spark
+    Each update lists only the names it adds, so the driver never holds them
+    all; a backlog of many files is merged in few updates instead of one Spark
     job chain per file.
     """
     store = StoredTable(spark, store_dir or fresh_dir(spark, "media-category-store"))
     plan = media_plan._plan(spark, data_dir)
-    names = [r["source_file"] for r in
-             plan.select("source_file").distinct().orderBy("source_file").collect()]
-    for i in range(0, len(names), files_per_batch):
-        update_media_category_table(spark, plan, store, names[i:i + files_per_batch])
+    names = plan.select("source_file").distinct()
+    while True:
+        processed = _processed_files(spark, store)
+        waiting = names if processed is None else names.join(processed, "source_file", "left_anti")
+        batch = [row["source_file"] for row in waiting.orderBy("source_file").limit(files_per_batch).collect()]
+        if not update_media_category_table(spark, plan, store, batch):
+            break
     return store.read().select(*media_plan.TABLE_COLUMNS)
 
 
@@ -201,17 +217,17 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
     weekly index, which are added to the stored ones (kept beside each
     snapshot).  The advertiser-years they touch are then re-allocated from
     the stored weekly tables, which hold one row per advertiser, medium and
-    week however many delivery rows arrived.
+    week however many delivery rows arrived.  Each feed's largest timestamp
+    read so far is its own progress, so one feed may lag behind the other.
+    Returns False when neither has new rows.
     """
     state = store.latest()
-    last = _parse_ts(state.progress["last_loaded_at"]) if state else None
-    if last is not None and last >= until:
+    progress = state.progress if state else {"last_loaded_at": None, "last_retrieved_at": None}
+    new_d = _newer(delivery, "loaded_at", progress["last_loaded_at"], until)
+    new_t = _newer(trend, "retrieved_at", progress["last_retrieved_at"], until)
+    loaded, retrieved = _latest(new_d, "loaded_at"), _latest(new_t, "retrieved_at")
+    if loaded is None and retrieved is None:
         return False
-    new_d = delivery.where(F.col("loaded_at") <= F.lit(until))
-    new_t = trend.where(F.col("retrieved_at") <= F.lit(until))
-    if last is not None:
-        new_d = new_d.where(F.col("loaded_at") > F.lit(last))
-        new_t = new_t.where(F.col("retrieved_at") > F.lit(last))
 
     added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO)).persist()
     added_index = search_video.trend_weekly(new_t).persist()
@@ -248,7 +264,8 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
                     .drop("iso_year"))
             table = kept.unionByName(table)
         store.commit(table.select(*search_video.TABLE_COLUMNS),
-                     {"last_loaded_at": _ts(until), "last_retrieved_at": _ts(until)},
+                     {"last_loaded_at": loaded or progress["last_loaded_at"],
+                      "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
                      extra={"weekly": weekly, "index": index, "advertisers": advertisers})
     finally:
         added_weekly.unpersist()

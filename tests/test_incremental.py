@@ -1,5 +1,6 @@
 """Incremental tables equal their batch counterparts, also after a restart."""
 
+import datetime as dt
 import os
 
 from mediaspend.plans import campaigns, media_plan, search_video
@@ -35,6 +36,35 @@ def test_campaign_update_after_partial_progress(spark, data_root, scratch):
     _same(out, campaigns.campaign_weekly_spend(spark, d, report_dir=os.path.join(scratch, "r")))
 
 
+def test_bookings_that_arrive_after_a_catch_up(spark, data_root, scratch):
+    d, store_dir = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "store")
+    bookings = incremental.tables.bookings(spark, d, *campaigns.FLIGHT_COLUMNS, "booked_at")
+    store, end = StoredTable(spark, store_dir), dt.datetime(2030, 1, 1)
+    early = bookings.where("booked_at < '2020-06-30'")
+    assert incremental.update_campaign_weekly_spend(spark, early, store, end)
+    out = incremental.campaign_weekly_spend_catch_up(spark, d, store_dir)
+    _same(out, campaigns.campaign_weekly_spend(spark, d, report_dir=os.path.join(scratch, "r")))
+
+
+def test_delivery_and_lagging_interest_that_arrive_after_a_catch_up(spark, data_root, scratch):
+    d, store_dir = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "store")
+    delivery = incremental.tables.delivery(spark, d, *incremental.DELIVERY_MEASURES, "loaded_at")
+    trend = incremental.tables.search_trend(spark, d, "advertiser_id", "week_start", "interest", "retrieved_at")
+    incremental.update_search_video_table(
+        spark, delivery.where("loaded_at < '2020-06-30'"), incremental.tables.product_media(spark, d),
+        trend.where("retrieved_at < '2019-03-10'"), StoredTable(spark, store_dir), dt.datetime(2030, 1, 1))
+    out = incremental.search_video_table_catch_up(spark, d, store_dir)
+    _same(out, search_video.search_video_table(spark, d, os.path.join(scratch, "csv")))
+
+
+def test_workbook_with_an_earlier_name_added_later(spark, data_root, scratch):
+    d, store_dir = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "store")
+    plan = media_plan._plan(spark, d)
+    last = plan.agg({"source_file": "max"}).first()[0]
+    assert incremental.update_media_category_table(spark, plan, StoredTable(spark, store_dir), last)
+    _same(incremental.media_category_table_catch_up(spark, d, store_dir), media_plan.media_category_table(spark, d))
+
+
 def test_category_table_by_file(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     batch = media_plan.media_category_table(spark, d)
