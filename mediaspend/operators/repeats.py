@@ -1,20 +1,11 @@
-"""Exact repeated rows without shuffling whole rows.
-
-Finding rows that are equal in every column needs equal rows in one place;
-grouping by all columns ships every row, however few repeat.  Here each row
-is first reduced to a 96-bit fingerprint of its columns (``xxhash64`` and
-Murmur3 ``hash``) and only fingerprints are counted across the network,
-with partial aggregation.  A row whose fingerprint occurs once has no copy.
-Rows whose fingerprint occurs more than once are then grouped by their full
-columns, so a fingerprint shared by different rows never merges them: the
-result is exact.  Copies of one row are combined map-side before that
-shuffle, so a row repeated millions of times costs one partial row per task.
+"""Exact repeated rows: one grouping by every column.
+
+Equal rows are combined within each task before the shuffle, so a row repeated
+millions of times costs one partial row per task and no task gathers copies.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,27 +21,18 @@ def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None,
     Columns: ``columns``, ``copies`` and any extra aggregates ``aggs`` of the
     group (for example the smallest id of the copies).
     """
-    cols = list(columns or df.columns)
-    tagged = df.withColumn("_fp1", F.xxhash64(*cols)).withColumn("_fp2", F.hash(*cols))
-    shared = (tagged.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select("_fp1", "_fp2"))
-    candidates = tagged.join(shared, ["_fp1", "_fp2"], "left_semi")
-    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"), *aggs)
+    return (df.groupBy(*(columns or df.columns)).agg(F.count(F.lit(1)).alias("copies"), *aggs)
             .where(F.col("copies") > 1))
 
 
 def repeats_by(df: DataFrame, by: Sequence[str], measure: str, extra: str) -> DataFrame:
     """Per ``by`` group with repeats: rows, distinct rows and Σ``measure`` the copies add.
 
-    ``rows`` counts every row of the group (a partial count of ``by``
-    only); ``distinct_rows`` subtracts the surplus copies of the repeated
-    rows; ``extra`` is Σ measure × (copies − 1), NULL measures skipped.
+    ``extra`` is Σ measure × (copies − 1), NULL measures skipped.  One scan of
+    the table and one shuffle of its distinct rows.
     """
-    surplus = (repeated_rows(df).groupBy(*by)
-               .agg(F.sum(F.col("copies") - 1).alias("_surplus"),
-                    decimal_sum(F.col(measure) * (F.col("copies") - 1)).alias(extra)))
-    totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).select(
-        *[F.col(c).alias(f"_total_{c}") for c in by], "rows")
-    same = [F.col(c).eqNullSafe(F.col(f"_total_{c}")) for c in by]
-    joined = surplus.join(totals, functools.reduce(operator.and_, same), "inner")
-    return joined.select(*by, "rows", (F.col("rows") - F.col("_surplus")).alias("distinct_rows"), extra)
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (distinct.groupBy(*by)
+            .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                 decimal_sum(F.col(measure) * (F.col("_copies") - 1)).alias(extra))
+            .where(F.col("rows") > F.col("distinct_rows")))

@@ -156,12 +156,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, max_lag_days: int =
 
 
 def delivery_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact repeated rows per advertiser and export file, with the cost they add.
-
-    Repeats are found from row fingerprints first, so only rows that may
-    have a copy are shuffled whole (see :mod:`mediaspend.operators.repeats`);
-    row counts per file are a separate partial count.
-    """
+    """Exact repeated rows per advertiser and export file, with the cost they add."""
     return repeats_by(tables.delivery(spark, data_dir), ["advertiser_id", "export_file"],
                       "cost", "extra_cost")
 

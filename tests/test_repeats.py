@@ -1,8 +1,7 @@
-"""Repeated rows found from fingerprints against plain grouping by every column.
+"""Repeated rows and their totals against counting in Python.
 
-The rows are made up for the test.  (NULL, 1) and (1, NULL) get the same
-fingerprint, since NULL columns leave the hashes unchanged, yet they are
-different rows and must not count as repeats of each other.
+The rows are made up for the test.  (NULL, 1) and (1, NULL) are different rows
+and must not count as repeats of each other.
 """
 
 from decimal import Decimal
@@ -24,7 +23,7 @@ ROWS = [
 ] + [("f4", 9, 9, Decimal("0.01"))] * 500
 
 
-def test_fingerprints_match_grouping_by_every_column(spark):
+def test_repeated_rows_with_nulls(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(4)
     got = sorted((tuple(r) for r in repeated_rows(df).collect()), key=repr)
     brute = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -57,3 +56,9 @@ def test_repeated_rows_equal_brute_force(spark, rows):
         counts[r] = counts.get(r, 0) + 1
     expected = sorted((r + (n,) for r, n in counts.items() if n > 1), key=repr)
     assert got == expected
+
+
+def test_one_scan_and_one_shuffle_of_whole_rows(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    plan = repeats_by(df, ["file"], "cost", "extra_cost")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
