@@ -34,12 +34,15 @@ def shared_anchors(texts: DataFrame, copies: DataFrame, values: Values, window:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                found = []
-                for key, text in zip(batch["key"][start:start + 500], batch["text"][start:start + 500]):
+                part = batch[start:start + 500]
+                found, hashes = [], []
+                for text in part["text"]:
                     places, grams = anchors(values(text.encode("utf-8", "replace")), window, gram)
-                    places = np.unique(places)
-                    found.append(pd.DataFrame({"key": key, "place": places, "anchor": grams[places].view(np.int64)}))
-                yield pd.concat(found)
+                    # Anchors never move back, so equal places are neighbours.
+                    found.append(places[np.diff(places, prepend=-1) > 0])
+                    hashes.append(grams[found[-1]])
+                yield pd.DataFrame({"key": np.repeat(part["key"].to_numpy(), [len(f) for f in found]),
+                                    "place": np.concatenate(found), "anchor": np.concatenate(hashes).view(np.int64)})
 
     found = stored(texts.select("key", "text").mapInPandas(find, "key long, place int, anchor long"), "anchors")
     distinct = found.join(copies.filter("first = key").select("key"), "key", "left_semi")

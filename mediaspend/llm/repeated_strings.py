@@ -13,12 +13,15 @@ from mediaspend.llm.common import groups_of, stored, with_group_totals
 from mediaspend.llm.repeated_passages import copies_of_texts, keyed_texts, shared_anchors, split_by_keys
 from mediaspend.llm.rolling import anchors, byte_values, covered, runs, window_hashes
 
-_NONE = 255  #: stands before a suffix that is a whole string; no UTF-8 text holds this byte
+_NONE = 0xFFFF  #: stands before a suffix that is a whole string
+_CORE = 0x100  #: the first symbol beyond bytes
 
 
-def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sorted_suffixes(strings: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """String, start and common prefix with the one before, of all suffixes in order.
 
+    Strings are arrays of 16-bit symbols.
+
     Built column by column: each round puts one more symbol in front of the
     latest suffix of every string.  The symbols that stand before the sorted
     suffixes (the transform) tell where the longer suffixes belong, and the
@@ -26,9 +29,9 @@ def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
     """
     n = len(strings)
     lengths = np.array([len(s) for s in strings])
-    table = np.full((n, max(1, lengths.max(initial=0)) + 1), _NONE, np.uint8)
+    table = np.full((n, max(1, lengths.max(initial=0)) + 1), _NONE, np.uint16)
     for row, string in zip(table, strings):
-        row[:len(string)] = np.frombuffer(string, np.uint8)[::-1]
+        row[:len(string)] = string[::-1]
 
     before, common = table[:, 0].copy(), np.zeros(n + 1, np.int16)
     place = np.arange(n)  # of each string's latest suffix
@@ -37,17 +40,21 @@ def sorted_suffixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nd
         if not len(active):
             break
         order = np.argsort(before, kind="stable")
-        rank = _ranks(order)
-        active = active[np.argsort(rank[place[active]])]
+        active = active[np.lexsort((place[active], before[place[active]]))]
         old = place[active]
-        symbol, at = before[old], rank[old]
+        latest = np.zeros(len(before), bool)
+        latest[old] = True
+        symbol, at = before[old], np.flatnonzero(latest[order])
 
         def agreed(low: np.ndarray, high: np.ndarray, same: np.ndarray) -> np.ndarray:
             """One more than the least common prefix after low up to high."""
             result = np.zeros(len(low), np.int16)
-            ranges = np.stack((low[same] + 1, high[same] + 1), axis=1).ravel()
-            if len(ranges):
-                result[same] = 1 + np.minimum.reduceat(common, ranges)[::2]
+            same = np.flatnonzero(same)
+            if len(same):
+                # From the last range to the first, reduceat reads nothing between them.
+                same = same[np.argsort(-high[same])]
+                ranges = np.append(np.stack((low[same] + 1, high[same] + 1), axis=1).ravel(), 0)
+                result[same] = 1 + np.minimum.reduceat(common, ranges)[:-1:2]
             return result
 
         previous, following = order[np.maximum(at - 1, 0)], order[np.minimum(at + 1, len(order) - 1)]
@@ -88,7 +95,7 @@ def _ranks(order: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def repeated_starts(strings: list[bytes], window: int) -> list[np.ndarray]:
+def repeated_starts(strings: list[np.ndarray], window: int) -> list[np.ndarray]:
     """For each string the starts of its windows that begin anywhere else as well."""
     owner, start, common = sorted_suffixes(strings)
     found = np.maximum(common, np.append(common[1:], 0)) >= window
@@ -97,19 +104,56 @@ def repeated_starts(strings: list[bytes], window: int) -> list[np.ndarray]:
     return np.split(start[order], np.searchsorted(owner[order], np.arange(1, len(strings))))
 
 
+def window_parts(data: bytes, repeated: np.ndarray, window: int, gram: int, parts: int = 3) -> list[tuple]:
+    """The text's windows whose anchor is at a ``repeated`` place, as parts with a common core.
+
+    Windows with the same anchor fall into ``parts`` by how far before it they
+    begin.  All windows of a part hold the same long run of bytes, its core, so
+    the part is kept as the core's hash and the few bytes around it.  Equal
+    windows lie in parts with equal cores.  One row per different part: the
+    core's hash, how many bytes are before the core, the bytes around it, the
+    starts of the part's first window wherever the text has it, and how many
+    windows the part has.
+    """
+    step = -(-(window - gram) // parts)
+    values = byte_values(data)
+    anchor, _ = anchors(values, window, gram)
+    cores = window_hashes(values, window - step).view(np.int64)
+    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    last = np.append(first[1:], len(anchor)) - 1
+    wanted = np.isin(anchor[first], repeated)
+    first, last, anchor = first[wanted], last[wanted], anchor[first[wanted]]
+    found: dict[tuple[int, int, bytes], list[int]] = {}
+    for part in range(parts):
+        core = anchor - part * step
+        low, high = np.maximum(first, core - step + (part < parts - 1)), np.minimum(last, core)
+        some = low <= high
+        low, high, core = low[some], high[some], core[some]
+        for a, b, c, seed in zip(low.tolist(), high.tolist(), core.tolist(), cores[core].tolist()):
+            around = data[a:c] + data[c + window - step:b + window]
+            found.setdefault((seed, c - a, around), []).append(a)
+    return [(*part, starts, len(part[2]) + 1 - step) for part, starts in found.items()]
+
+
+def _with_core(around: np.ndarray, before: int, core: int) -> np.ndarray:
+    """The symbols around a core with the core's own symbol in its place."""
+    return np.concatenate((around[:before], np.array([core], around.dtype), around[before:]))
+
+
 def remove_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 50,
-                            most_strings: int = 300) -> DataFrame:
+                            most_strings: int = 1000) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that also starts elsewhere.
 
     Each window of bytes has an anchor, its run of ``gram`` bytes with the
     smallest hash, and equal windows have equal anchors.  Where an anchor
-    occurs again, the bytes of its windows form a segment.  Segments that are
-    wholly equal repeat throughout.  The different segments of an anchor are
-    sorted together, by a Burrows-Wheeler transform of up to about
-    ``most_strings`` segments built column by column, and the common prefixes
-    of neighbours show which windows repeat.  An anchor with more different
-    segments than that has its windows counted by hash instead, so no task
-    holds an unbounded group.
+    occurs again, its windows are cut into parts that each have a core, a long
+    run of bytes common to all windows of the part.  Parts that are wholly equal
+    repeat throughout.  Different parts can share a window only if their cores
+    are equal.  Those are sorted together, the core as a single symbol, by a
+    Burrows-Wheeler transform of up to about ``most_strings`` parts built column
+    by column, and the common prefixes of neighbours show which windows repeat.
+    A core with more different parts than that has its windows counted by hash
+    instead, so no task holds an unbounded group.
 
     Texts count as UTF-8.  Returns one row per document: ``doc_id``,
     ``n_bytes``, ``removed`` (maximal spans of bytes, ``start`` and ``end``) and
@@ -120,58 +164,74 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 50,
     copies = copies_of_texts(texts)
     places = stored(shared_anchors(texts, copies, byte_values, window, gram), "anchor-places")
 
-    def cut_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["key", "core", "before", "around", "starts", "windows"]
         for batch in batches:
+            rows: list[tuple] = []
             for key, text, repeated in zip(batch["key"], batch["text"], batch["places"]):
-                data = text.encode("utf-8", "replace")
-                anchor, grams = anchors(byte_values(data), window, gram)
-                first = np.flatnonzero(np.diff(anchor, prepend=-1))
-                last = np.append(first[1:], len(anchor))
-                wanted = np.isin(anchor[first], repeated)
-                yield pd.DataFrame({
-                    "key": key, "start": first[wanted], "anchor": grams[anchor[first[wanted]]].view(np.int64),
-                    "segment": [data[a:b + window - 1] for a, b in zip(first[wanted], last[wanted])]})
-
-    segments = stored(
+                rows += ((key, *part) for part in window_parts(text.encode("utf-8", "replace"), repeated, window, gram))
+                if len(rows) > 20000:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
+
+    parts = stored(
         split_by_keys(texts, places)[0].join(places, "key").select("key", "text", "places")
-        .mapInPandas(cut_segments, "key long, start int, anchor long, segment binary")
-        .withColumns({"digest": F.xxhash64("segment"), "owner": F.struct("key", "start"),
-                      "windows": F.octet_length("segment") - window + 1}), "segments")
-    alike = stored(with_group_totals(
-        segments.select("anchor", "digest", "owner", "windows"), ["digest"], "owner"), "like-segments")
-    different = with_group_totals(
-        alike.filter("owner = first_member").select("anchor", "owner", (F.col("group_size") > 1).alias("repeated")),
-        ["anchor"], "owner").filter("group_size > 1")
+        .mapInPandas(cut_parts, "key long, core long, before int, around binary, starts array<int>, windows int")
+        .withColumns({"start": F.col("starts")[0], "owner": F.struct("key", F.col("starts")[0].alias("start")),
+                      "digest": F.xxhash64("core", "before", "around")}), "window-parts")
+    alike = stored(
+        with_group_totals(parts.select("digest", "core", "owner", "starts", "windows"), ["digest"], "owner")
+        .withColumn("repeated", (F.col("group_size") > 1) | (F.size("starts") > 1)), "like-parts")
+    different = (with_group_totals(alike.filter("owner = first_member").select("core", "owner", "repeated"),
+                                   ["core"], "owner").filter("group_size > 1"))
     different = stored(different.select("owner.*", "repeated", (F.col("group_size") > most_strings).alias("many"))
-                       .join(segments.select("key", "start", "anchor", "segment"), ["key", "start"]), "different")
+                       .join(parts.select("key", "start", "core", "before", "around", "windows"), ["key", "start"]),
+                       "different-parts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[dict[str, np.ndarray]] = []
-        for group in [*groups_of(batches, "anchor"), None]:
+        for group in [*groups_of(batches, "core"), None]:
             if waiting and (group is None or sum(len(g["key"]) for g in waiting) + len(group["key"]) > most_strings):
-                rows = {name: np.concatenate([g[name] for g in waiting]) for name in waiting[0]}
-                found = repeated_starts(list(rows["segment"]), window)
+                strings = [_with_core(np.frombuffer(around, np.uint8).astype(np.uint16), before, _CORE + number)
+                           for number, g in enumerate(waiting) for around, before in zip(g["around"], g["before"])]
+                rows = {name: np.concatenate([g[name] for g in waiting]) for name in ("key", "start", "repeated", "windows")}
+                size = len(strings[0]) + 1 - int(rows["windows"][0])
+                found = repeated_starts(strings, size)
                 result = pd.DataFrame({"key": rows["key"], "start": rows["start"], "offsets": found})
                 yield result[[len(f) > 0 and not r for f, r in zip(found, rows["repeated"])]]
                 waiting = []
-            if group is not None:
+            if group is not None and not group["repeated"].all():
                 waiting.append(group)
 
     def hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Offsets of windows that repeat within the batch, and one row per different window."""
         for batch in batches:
-            for key, start, segment in zip(batch["key"], batch["start"], batch["segment"]):
-                hashes = window_hashes(byte_values(segment), window)
-                yield pd.DataFrame({"key": key, "start": start, "offset": np.arange(len(hashes)),
-                                    "hash": hashes.view(np.int64)})
+            for rows in (batch[at:at + 1000] for at in range(0, len(batch), 1000)):
+                hashes = [window_hashes(_with_core(byte_values(around), before, core), len(around) + 2 - windows)
+                          for around, before, core, windows in zip(
+                              rows["around"], rows["before"], rows["core"].to_numpy().view(np.uint64), rows["windows"])]
+                row = np.repeat(np.arange(len(rows)), rows["windows"])
+                offset = np.concatenate([np.arange(n) for n in rows["windows"]])
+                different, at, place, times = np.unique(
+                    np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
+                again = times[place] > 1
+                ends = np.cumsum(rows["windows"].to_numpy())
+                found = [o[a] for o, a in zip(np.split(offset, ends[:-1]), np.split(again, ends[:-1]))]
+                settled = pd.DataFrame({"key": rows["key"], "start": rows["start"], "offsets": found, "hash": None})
+                yield settled[[len(f) > 0 for f in found]]
+                yield pd.DataFrame({"key": rows["key"].to_numpy()[row[at]], "start": rows["start"].to_numpy()[row[at]],
+                                    "offsets": list(offset[at][:, None]), "hash": different.view(np.int64)})
 
-    sorted_ones = (different.filter("NOT many").repartition("anchor").sortWithinPartitions("anchor")
+    sorted_ones = (different.filter("NOT many").repartition("core").sortWithinPartitions("core")
                    .mapInPandas(compare, "key long, start int, offsets array<int>"))
     windows = stored(different.filter("many").mapInPandas(
-        hash_windows, "key long, start int, offset int, hash long"), "windows")
-    counted = (with_group_totals(windows, ["hash"], "key").filter("group_size > 1")
-               .groupBy("key", "start").agg(F.collect_list("offset").alias("offsets")))
-    whole = alike.filter("group_size > 1").select(
-        "owner.*", F.sequence(F.lit(0), F.col("windows") - 1).alias("offsets"))
+        hash_windows, "key long, start int, offsets array<int>, hash long"), "windows")
+    counted = (with_group_totals(windows.filter("hash IS NOT NULL"), ["hash"], "key").filter("group_size > 1")
+               .unionByName(windows.filter("hash IS NULL"), allowMissingColumns=True)
+               .select("key", "start", "offsets"))
+    whole = alike.filter("repeated").select(
+        "owner.key", F.explode("starts").alias("start"), F.sequence(F.lit(0), F.col("windows") - 1).alias("offsets"))
     starts = (
         whole.unionByName(sorted_ones).unionByName(counted)
         .select("key", F.transform("offsets", lambda offset: offset + F.col("start")).alias("starts"))

@@ -87,7 +87,8 @@ def test_suffixes_of_random_strings():
     for _ in range(100):
         strings = [bytes(rng.choices(b"ab", k=rng.randrange(15))) for _ in range(rng.randrange(1, 7))]
         counts = Counter(s[i:i + 3] for s in strings for i in range(len(s) - 2))
-        assert [sorted(found.tolist()) for found in repeated_starts(strings, 3)] == [
+        starts = repeated_starts([np.frombuffer(s, np.uint8) for s in strings], 3)
+        assert [sorted(found.tolist()) for found in starts] == [
             [i for i in range(len(s) - 2) if counts[s[i:i + 3]] > 1] for s in strings]
 
 
