@@ -98,12 +98,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.filter("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
-        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
-            return links.select(F.col("a").alias("key"), F.col("b").alias("root"))
-        state = found
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (with_group_totals(both, ["a"], "b").filter("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "first_member").alias("b")))
@@ -113,6 +108,15 @@ def components(links: DataFrame) -> DataFrame:
             small.select("a", F.col("first_member").alias("b"))
             .unionByName(small.select(F.col("b").alias("a"), F.col("first_member").alias("b")))
             .filter("a != b").distinct(), "links")
+    return links.select(F.col("a").alias("key"), F.col("b").alias("root"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller node that it is linked to, or only larger ones."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.filter("up + down > 1").isEmpty()
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, tolerance: float = 1e-4,

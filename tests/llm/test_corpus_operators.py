@@ -16,7 +16,7 @@ from mediaspend.llm import quality
 from mediaspend.llm.benchmark_leaks import benchmark_leaks
 from mediaspend.llm.chat import format_chat, read_back
 from mediaspend.llm.exact_copies import exact_copies
-from mediaspend.llm.near_copies import near_copies
+from mediaspend.llm.near_copies import components, near_copies
 from mediaspend.llm.packing import pack
 from mediaspend.llm.page_text import extract_text, main_text
 from mediaspend.llm.repeated_passages import remove_repeated_passages
@@ -92,6 +92,15 @@ def test_suffixes_of_random_strings():
             [i for i in range(len(s) - 2) if counts[s[i:i + 3]] > 1] for s in strings]
 
 
+def test_components_of_a_chain_a_ring_and_a_star(spark):
+    chain = [(i, i + 1) for i in range(1, 12)]
+    ring = [(20, 25), (25, 21), (21, 24), (24, 20), (20, 25)]
+    star = [(30, i) for i in range(31, 40)]
+    got = components(spark.createDataFrame([*chain, *ring, *star, (50, 50)], "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [
+        *((i, 1) for i in range(2, 13)), (21, 20), (24, 20), (25, 20), *((i, 30) for i in range(31, 40))]
+
+
 @pytest.mark.parametrize("block", [1024, 2])
 def test_near_copies(spark, corpus, block):
     sets = {}
