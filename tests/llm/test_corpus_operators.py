@@ -201,6 +201,21 @@ def test_url_rules_and_trees(spark):
     assert judge_urls(rows.filter("page_id = 4"), ["net/"], []).count() == 1
 
 
+def test_path_rules_do_not_decide_for_urls_beside_them(spark):
+    """Long queries are typical of the blocked path and rare on the allowed one; beside them half the URLs have one.
+
+    The names hold the same letters, so only the sites' statistics could tell them apart.
+    """
+    rng = random.Random(8)
+    query = lambda: "?" + "&".join(f"id={rng.randrange(10**6)}" for _ in range(4))
+    urls = [f"http://site{rng.randrange(9)}.example.{place}/{k}{query() if long else ''}" for k in range(150)
+            for place, long in (("com/de", k % 9), ("moc/ed", k % 9 == 0), ("com/ed", k % 2), ("moc/de", k % 2))]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = judge_urls(rows, ["com/de/"], ["moc/ed/"]).filter("rule IS NULL").collect()
+    verdicts = Counter((r.host[-3:], r.verdict) for r in got)
+    assert min(verdicts[top, verdict] for top in ("com", "moc") for verdict in ("allow", "block")) > 50
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choice(["the", "house", "and", "garden", "river", "stone"]) for _ in range(30))
