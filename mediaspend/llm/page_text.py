@@ -24,9 +24,10 @@ ser si sin sobre su sus también un una y ya
 """.split())
 
 #: Elements whose content is never text of the page.
-_UNREAD = "script|style|noscript|template|textarea|select|button|svg|iframe|object|title"
+_UNREAD_TAGS = frozenset("noscript template textarea select button svg iframe object title".split())
+#: Scripts and styles are no markup inside, and run to the end of the page if nothing closes them.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _BLOCK_TAGS = frozenset("""
 address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -54,12 +55,35 @@ class Block(NamedTuple):
     main: bool  #: in an article or main element
 
 
+def _unread_ends(tokens: list[re.Match[str]], tags: list[str]) -> dict[int, int]:
+    """Which token closes each unread element that is closed at all."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in _UNREAD_TAGS}
+    for i, tag in enumerate(tags):
+        if tag not in _UNREAD_TAGS:
+            continue
+        if not tokens[i][2]:
+            if tag != "svg" or not tokens[i][4].endswith("/"):
+                opened[tag].append(i)
+        elif opened[tag]:
+            ends[opened[tag].pop()] = i
+    return ends
+
+
 def blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order, white space runs as one space."""
+    """The page's blocks of text in order, white space runs as one space.
+
+    An unread element that nothing closes ends at the next block, or at once if
+    its tag ends in a slash.
+    """
     found: list[Block] = []
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     parts: list[str] = []
-    linked = sections = at = in_link = 0
+    linked = sections = at = in_link = resume = 0
+    unread = False
+    tokens = [*_TOKEN.finditer(html)]
+    tags = [(token[3] or "").lower() for token in tokens]
+    ends = _unread_ends(tokens, tags)
 
     def close() -> None:
         nonlocal linked
@@ -69,19 +93,26 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for token in [*_TOKEN.finditer(html), None]:
-        text = unescape(html[at:token.start() if token else len(html)])
+    for i, token in enumerate([*tokens, None]):
+        if i < resume:
+            continue
+        text = "" if unread else unescape(html[at:token.start() if token else len(html)])
         parts.append(text)
         linked += len(text.strip()) if in_link else 0
         if not token:
             break
-        at, tag = token.end(), (token[3] or "").lower()
+        at, tag = token.end(), tags[i]
         if tag == "a":
             in_link = not token[2]
         elif tag == "br":
             parts.append(" ")
+        elif i in ends:
+            at, resume = tokens[ends[i]].end(), ends[i] + 1
+        elif tag in _UNREAD_TAGS:
+            unread = unread or not (token[2] or token[4].endswith("/"))
         elif tag in _BLOCK_TAGS:
             close()
+            unread = False
             in_link = 0
             if tag not in _SECTION_TAGS:
                 continue

@@ -187,6 +187,17 @@ def test_page_text(spark):
     assert sorted((r.page_id, r.text) for r in extract_text(rows).collect()) == [(1, expected), (2, ""), (2, "")]
 
 
+@pytest.mark.parametrize("unclosed", [
+    '<svg class="i" />', "<svg/>", "<button>Menu", "<select><option>One<option>Two", "<object data=x>", "<iframe src='x'/>",
+    "<object><object>a</object><p>b</p></object>", "<textarea></div></textarea>", "<noscript><p>No script</p></noscript>"])
+def test_unread_elements_do_not_swallow_the_article(unclosed):
+    """Broken markup made up for the test."""
+    text = "The cat and the dog sat on the mat by the door, as it was told to do in the sun."
+    button = "<button>Send</button><svg><title>Icon</title></svg><object>x</object><select></select><iframe></iframe>"
+    assert main_text(f"<article>{unclosed}<p>{text}</p><p>{text}</p>{button}<p>{text}</p></article>") == "\n".join([text] * 3)
+    assert main_text(f"<article><p>{text}</p><div>{unclosed}</div><p>{text}</p></article>") == f"{text}\n{text}"
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.net/x", "https://blog.example.net/en/1?q=1", "http://example.com/de/2#a", "http://x.org/fr/",
             "http://x.org/en/", "no url", None, "http://x.net", "http://notnet/a", "see http://net/?u=http://b.org/fr/"]
