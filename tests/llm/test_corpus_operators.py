@@ -227,6 +227,16 @@ def test_path_rules_do_not_decide_for_urls_beside_them(spark):
     assert min(verdicts[top, verdict] for top in ("com", "moc") for verdict in ("allow", "block")) > 50
 
 
+def test_a_url_on_many_pages_is_one_example(spark):
+    urls = [f"http://a.example.com/{path}/{k}{'?x=1&y=2&z=3' if long else ''}" for k in range(60)
+            for path, long in (("de", True), ("fr", False), ("en", k % 2))]
+    rows = spark.createDataFrame([(url,) for url in urls], "url string")
+    first = rows.filter("url NOT LIKE '%/en/%'").orderBy(F.xxhash64("url", F.lit(7))).first().url
+    pages = spark.createDataFrame(list(enumerate(urls + [first] * 100)), "page_id int, url string")
+    got = judge_urls(pages, ["com/de/"], ["com/fr/"], max_labelled=80, seed=7).filter("rule IS NULL").collect()
+    assert Counter(r.verdict for r in got) == {"allow": 30, "block": 30}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choice(["the", "house", "and", "garden", "river", "stone"]) for _ in range(30))
