@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.llm.benchmark_leaks import benchmark_leaks
-from mediaspend.llm.common import squeezed, text_or_empty
 from mediaspend.llm.exact_copies import exact_copies
 from mediaspend.llm.near_copies import near_copies
 from mediaspend.llm.packing import pack
@@ -58,10 +57,7 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which copy of each text stays, with the digest of the normalised text."""
-    docs = read(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(squeezed(text_or_empty("text")), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests.distinct(), "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_copies(read(spark, data_dir, "documents"), with_digest=True)
 
 
 def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from mediaspend.llm.exact_copies import exact_copies
 from mediaspend.llm.near_copies import components, near_copies
 from mediaspend.llm.packing import pack
 from mediaspend.llm.page_text import extract_text, main_text
+from mediaspend.llm.queries import exact_document_copies
 from mediaspend.llm.repeated_passages import remove_repeated_passages
 from mediaspend.llm.repeated_strings import remove_repeated_strings, repeated_starts
 from mediaspend.llm.url_filter import judge_urls
@@ -55,6 +56,15 @@ def test_exact_copies(spark, corpus):
     assert exact_copies(documents(spark, corpus).limit(0)).count() == 0
 
 
+def test_every_row_has_the_digest_of_its_own_text(spark, tmp_path):
+    rows = [(None, "a"), (None, "b  c"), (1, "b c"), (1, "d"), (2, "e"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = exact_document_copies(spark, str(tmp_path)).collect()
+    digest = lambda text: hashlib.sha256(" ".join((text or "").split()).encode()).hexdigest()
+    assert Counter((r.doc_id, r.text_sha256) for r in got) == Counter((i, digest(text)) for i, text in rows)
+    assert sum(r.kept for r in got) == 5
+
+
 def test_repeated_passages(spark, corpus):
     size = 12
     texts = [(i, (text or "").encode().split()) for i, text in corpus]
