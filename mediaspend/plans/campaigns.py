@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions import BLOCK_WEEK_SPINE, decimal_sum
+from mediaspend.operators.classify import classify, with_iso_week
 from mediaspend.operators.flights import (
     flight_days,
     flight_issues,
@@ -101,6 +102,29 @@ def campaign_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
                       (F.col("spread") - F.col("booked")).alias("gap"), "invalid", "empty")
 
 
+def campaign_delivery_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked spend against delivered cost per advertiser, ISO week and booking channel.
+
+    Only channels that some delivery media type is booked under take part.
+    Both sides are totalled by week before they meet, so neither bookings nor
+    delivery rows are joined to each other.
+    """
+    channels = tables.media_type_channels(spark, data_dir)
+    booked = (period_spend(_bookings(spark, data_dir), "iso", by=("advertiser_id", "channel"))
+              .join(channels.select("channel").distinct(), "channel", "left_semi")
+              .select("advertiser_id", "year_week", "channel", F.col("weekly_investment").alias("booked")))
+    delivery = tables.delivery(spark, data_dir, "advertiser_id", "report_date", "product", "cost")
+    weekly = (with_iso_week(classify(delivery, tables.product_media(spark, data_dir)))
+              .groupBy("advertiser_id", "year_week", "media_type").agg(decimal_sum("cost").alias("cost")))
+    delivered = (weekly.join(channels, "media_type").groupBy("advertiser_id", "year_week", "channel")
+                 .agg(F.sum("cost").cast("double").alias("delivered")))
+    both = booked.join(delivered, ["advertiser_id", "year_week", "channel"], "full_outer")
+    sides = (F.when(F.col("delivered").isNull(), "booked").when(F.col("booked").isNull(), "delivered")
+             .otherwise("both"))
+    return both.withColumn("sides", sides).na.fill(0.0, subset=["booked", "delivered"]).select(
+        "advertiser_id", "year_week", "channel", "booked", "delivered", "sides")
+
+
 def booking_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of bookings equal in every column except the booking id."""
     bookings = tables.bookings(spark, data_dir)
@@ -138,5 +162,5 @@ __all__ = [
     "campaign_daily_spend", "campaign_weekly_spend", "campaign_iso_weekly_spend",
     "campaign_weekly_spend_start_anchored", "campaign_monthly_spend", "flight_validation",
     "campaign_spend_reconciliation", "booking_reentries", "late_bookings",
-    "campaign_category_table", "build_campaign_category_table", "CATEGORIES", "flight_days",
+    "campaign_delivery_comparison", "campaign_category_table", "build_campaign_category_table", "CATEGORIES", "flight_days",
 ]

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions import calendar_iso_week_key, decimal_sum, iso_week_key, iso_year, lenient_sum
+from mediaspend.functions.periods import monday_index
 from mediaspend.operators.allocate import allocate_by_weight, weekly_totals
 from mediaspend.operators.repeats import repeats_by
 from mediaspend.operators.classify import (
@@ -142,6 +143,40 @@ def media_type_weekly_allocation(spark: SparkSession, data_dir: str) -> DataFram
                         "impressions", "distributed")
 
 
+def _year_end(d) -> Column:
+    """The last day, a Sunday, of the date's ISO year: the day before the Monday of the next year's week 1."""
+    fourth = F.make_date(iso_year(d) + 1, F.lit(1), F.lit(4))
+    return F.date_sub(fourth, monday_index(fourth) + 1)
+
+
+def published_spend_restatement(spark: SparkSession, data_dir: str, closing_days: int = 7) -> DataFrame:
+    """Weekly distributed spend as published when a year closed, and as it is now.
+
+    A year closes ``closing_days`` after its last day; rows loaded later are
+    late, and because spend is redistributed over the whole year, they move
+    every week of it.  Both states are totalled in one pass over the delivery
+    rows, late rows counting only in the current one.
+    """
+    rows = classified_delivery(spark, data_dir, "loaded_at")
+    late = F.to_date("loaded_at") > F.date_add(_year_end("report_date"), closing_days)
+    rows = rows.withColumn("late", F.coalesce(late, F.lit(False)))
+    in_time, is_late = ~F.col("late"), F.col("late")
+    weekly = rows.groupBy("advertiser_id", "media_type", "year_week", "iso_year").agg(
+        decimal_sum("cost").alias("cost"), lenient_sum("impressions", "bigint").alias("impressions"),
+        decimal_sum(F.when(in_time, F.col("cost"))).alias("published_cost"),
+        lenient_sum(F.when(in_time, F.col("impressions")), "bigint").alias("published_impressions"),
+        F.count(F.when(in_time, 1)).alias("published_rows"),
+        F.count(F.when(is_late, 1)).alias("late_rows"),
+        decimal_sum(F.when(is_late, F.col("cost"))).alias("late_cost"))
+    year = ["advertiser_id", "media_type", "iso_year"]
+    current = allocate_by_weight(weekly, "cost", "impressions", year, out="current")
+    both = allocate_by_weight(current, "published_cost", "published_impressions", year, out="in_time")
+    return both.select(
+        "advertiser_id", "media_type", "year_week",
+        F.when(F.col("published_rows") > 0, F.col("in_time")).otherwise(F.lit(0.0)).alias("published"),
+        "current", "late_rows", "late_cost")
+
+
 # ----------------------------------------------------------- feed checks --
 
 def late_arrival_report(spark: SparkSession, data_dir: str, max_lag_days: int = 7) -> DataFrame:

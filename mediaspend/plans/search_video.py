@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaspend.functions import (
     LEGACY_MODEL_SPINE,
     MODEL_SPINE,
     decimal_sum,
+    iso_week_key,
     legacy_trend_week_key,
+    point_decimal,
     strict_sum,
+    strip_space,
 )
 from mediaspend.operators.allocate import (
     allocate_by_weight,
@@ -388,3 +391,45 @@ def trend_week_start_check(spark: SparkSession, data_dir: str) -> DataFrame:
     sundays = F.when(span >= 0, F.floor(span / 7) + 1).otherwise(0)
     return per_adv.select("advertiser_id", "rows", "non_sunday_rows", "first_week", "last_week",
                           (sundays - F.col("sundays_present")).cast("bigint").alias("missing_weeks"))
+
+
+# -------------------------------------------------------- repaired series --
+
+SERIES_KEYS = ["advertiser_id", "search_term", "geo"]
+
+
+def build_repaired_series(trend: DataFrame) -> DataFrame:
+    """One interest value per series and ISO week, from its first to its last measured week.
+
+    Of a week's values the one downloaded last counts (the highest, if several
+    were), so a revision replaces what it revises.  A trace (``<1``) is half a
+    point.  Weeks without a value lie on the straight line between their
+    measured neighbours.
+    """
+    trace = strip_space("interest") == "<1"
+    monday = F.date_trunc("week", F.date_add("week_start", 7)).cast("date")
+    measured = (trend.select(*SERIES_KEYS, monday.alias("monday"), "retrieved_at",
+                             F.when(trace, F.lit(0.5)).otherwise(point_decimal("interest")).alias("value"))
+                .where(F.col("value").isNotNull())
+                .groupBy(*SERIES_KEYS, "monday")
+                .agg(F.max(F.struct("retrieved_at", "value"))["value"].alias("value")))
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("monday")
+    ahead = measured.select(
+        "*", F.lead("value").over(series).alias("next_value"),
+        F.coalesce(F.datediff(F.lead("monday").over(series), "monday") / 7, F.lit(1)).cast("int").alias("gap"))
+    steps = ahead.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+    between = F.col("value") + (F.col("next_value") - F.col("value")) * F.col("step") / F.col("gap")
+    return steps.select(
+        *SERIES_KEYS, iso_week_key(F.date_add("monday", F.col("step") * 7)).alias("year_week"),
+        F.when(F.col("step") == 0, F.col("value")).otherwise(between).alias("interest"),
+        F.when(F.col("step") == 0, "measured").otherwise("filled").alias("source"))
+
+
+def trend_series_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search-interest series without repeats, superseded revisions or missing weeks.
+
+    One missing week voids a whole year of trend-neutral Search spend; these
+    series have none between their first and last measured week.
+    """
+    return build_repaired_series(
+        tables.search_trend(spark, data_dir, *SERIES_KEYS, "week_start", "interest", "retrieved_at"))

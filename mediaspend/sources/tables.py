@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The advertising feeds a data folder holds, one Parquet table each.
 FEED_TABLES = ("product_media", "ad_delivery", "search_trend", "campaign_bookings",
-               "media_plan_weekly", "delivery_export_lines")
+               "media_plan_weekly", "delivery_export_lines", "media_type_channels", "weekly_sales")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,3 +47,11 @@ def media_plan(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "delivery_export_lines", ["file_name", "line_no", "line"])
+
+
+def media_type_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "media_type_channels", ["media_type", "channel"])
+
+
+def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "weekly_sales", ["advertiser_id", "week_start", "sales_channel", "revenue"])

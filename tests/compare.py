@@ -10,7 +10,7 @@ import os
 import duckdb
 
 FEEDS = ("product_media", "ad_delivery", "search_trend", "campaign_bookings",
-         "media_plan_weekly", "delivery_export_lines")
+         "media_plan_weekly", "delivery_export_lines", "media_type_channels", "weekly_sales")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
