@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaspend.session import fresh_dir
@@ -63,6 +64,31 @@ def with_group_totals(rows: DataFrame, keys: list[str], member: str, spread: int
     )
 
 
+def in_sequence(rows: DataFrame, order: list[str], group: str | None = None) -> DataFrame:
+    """Add each row's ``position`` (from 0) in ``order``, within its group if one is named.
+
+    The rows are sorted across the cluster and stored; where a task's share of a
+    group begins follows from one count per task and group.  So one group may
+    hold most rows, or repeat one row, and never meets in one task.  NULLs come
+    first, and NULL is a group like any other.
+    """
+    keys = [*([group] if group else []), *order]
+    tied = rows.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = stored(
+        tied.repartitionByRange(*keys, "_tie").sortWithinPartitions(*keys, "_tie").drop("_tie")
+        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "in-sequence")
+    by = F.col(group) if group else F.lit(0)
+    shares = ordered.groupBy(by.alias("_group"), F.col("_part").alias("_share")).agg(
+        F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_group").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    return (
+        ordered.join(shares, (F.col("_part") == F.col("_share")) & by.eqNullSafe(F.col("_group")))
+        .withColumn("position", F.col("_row") - F.col("_first") + F.col("_before"))
+        .select(*rows.columns, "position")
+    )
+
+
 def possible_matches(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 18) -> DataFrame:
     """The rows whose ``key`` may occur in ``keys``, found within the scan.
 
@@ -75,6 +101,32 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1
     return rows.withColumn("_slot", slot).join(F.broadcast(wanted), "_slot", "left_semi").drop("_slot")
 
 
+def joined_digests(pieces: DataFrame, keys: list[str], order: str, piece: str, separator: str, name: str) -> DataFrame:
+    """SHA-256, as ``name``, of each group's pieces of text joined in order.
+
+    A digest is worked out from first to last byte, so one task reads a group's
+    pieces, one after the other and never all at once.
+    """
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, sha = None, None
+        for batch in batches:
+            done = []
+            for *key, text in batch[[*keys, piece]].itertuples(index=False):
+                if key != group:
+                    if sha is not None:
+                        done.append((*group, sha.hexdigest()))
+                    group, sha = key, hashlib.sha256()
+                else:
+                    sha.update(separator.encode())
+                sha.update(text.encode("utf-8", "replace"))
+            yield pd.DataFrame(done, columns=[*keys, name])
+        if sha is not None:
+            yield pd.DataFrame([(*group, sha.hexdigest())], columns=[*keys, name])
+
+    types = ", ".join(f"{key} {pieces.schema[key].dataType.simpleString()}" for key in keys)
+    return pieces.repartition(*keys).sortWithinPartitions(*keys, order).mapInPandas(digest, f"{types}, {name} string")
+
+
 def groups_of(batches: Iterator[pd.DataFrame], key: str) -> Iterator[dict[str, np.ndarray]]:
     """The columns of each run of rows with an equal key, across batches sorted by it."""
     rest: pd.DataFrame | None = None
