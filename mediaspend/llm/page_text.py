@@ -41,10 +41,15 @@ _SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banners?|cookies?|consent|gdpr|"
     r"notices?|alerts?|popups?|modals?|newsletters?|subscribe|sidebars?|navigation|nav|navbar|menus?|breadcrumbs?|"
     r"footers?|comments?|replies|disqus|respond|share|social|related|login|search)(?:$|[\s_-])", re.I)
+#: Names that say what an element has, lacks or stands beside, such as ``has-sidebar`` or ``no-comments``.
+_ABOUT_NAMES = re.compile(r"\S*\b(?:no|not|has|have|with|without|hide|show)[_-]\S+", re.I)
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|disqus|respond)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"[ \t\n\v\f\r]+")
 
 GOOD, BAD, OPEN = 1, -1, 0
+#: Why a section is no main text: nothing, its name alone, or its tag or being reader comments.
+TEXT, NAMED, SIDE = 0, 1, 2
 
 
 class Block(NamedTuple):
@@ -74,13 +79,14 @@ def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, white space runs as one space.
 
     An unread element that nothing closes ends at the next block, or at once if
-    its tag ends in a slash.
+    its tag ends in a slash; an open menu ends where an article starts.  The
+    page's first article is text even within a section whose name says otherwise.
     """
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, int, bool]] = [("", 0, TEXT, False)]
     parts: list[str] = []
     linked = sections = at = in_link = resume = 0
-    unread = False
+    unread = in_article = False
     tokens = [*_TOKEN.finditer(html)]
     tags = [(token[3] or "").lower() for token in tokens]
     ends = _unread_ends(tokens, tags)
@@ -89,7 +95,8 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", "".join(parts)).strip(" ")
         if text:
-            found.append(Block(text, linked, *stack[-1][1:]))
+            _, section, side, main = stack[-1]
+            found.append(Block(text, linked, section, side != TEXT, main))
         parts.clear()
         linked = 0
 
@@ -117,11 +124,20 @@ def blocks(html: str) -> list[Block]:
             if tag not in _SECTION_TAGS:
                 continue
             if not token[2]:
+                article = tag in ("article", "main")
+                while article and any(open_tag in ("nav", "menu") for open_tag, *_ in stack):
+                    stack.pop()
                 _, _, side, main = stack[-1]
-                names = " ".join("".join(x) for x in _NAMES.findall(token[4]))
-                side = side or tag in _SIDE_TAGS or (tag == "header" and not main) or bool(_SIDE_NAMES.search(names))
+                names = _ABOUT_NAMES.sub("", " ".join("".join(x) for x in _NAMES.findall(token[4])))
+                if article and side == NAMED and not in_article:
+                    side = TEXT
+                if tag in _SIDE_TAGS or (tag == "header" and not main) or _COMMENT_NAMES.search(names):
+                    side = SIDE
+                elif _SIDE_NAMES.search(names):
+                    side = max(side, NAMED)
+                in_article = in_article or (article and side == TEXT)
                 sections += 1
-                stack.append((tag, sections, side, main or tag in ("article", "main")))
+                stack.append((tag, sections, side, main or article))
             elif any(tag == open_tag for open_tag, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
@@ -129,15 +145,23 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block, max_links: float, min_stop_words: float, min_chars: int) -> int:
-    """Good, bad or still open, by the block alone."""
-    if block.side or block.linked > max_links * len(block.text):
-        return BAD
+def _stop_words(block: Block) -> tuple[int, int]:
+    """How many stop words a block has, and how many words."""
     words = block.text.lower().split()
-    stop_words = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
-    if len(block.text) >= min_chars and stop_words >= min_stop_words * len(words):
-        return GOOD
-    return OPEN
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def first_pass(found: list[Block], max_links: float, min_stop_words: float, min_chars: int) -> list[int]:
+    """Good, bad or still open, by each block alone.
+
+    Links make a block bad outside articles only.  On a page in a language
+    without known stop words, long blocks are good by their length.
+    """
+    counts = [_stop_words(block) for block in found]
+    known = sum(stop for stop, _ in counts) >= min_stop_words / 10 * sum(words for _, words in counts)
+    return [BAD if block.side or (not block.main and block.linked > max_links * len(block.text)) else
+            GOOD if len(block.text) >= min_chars and (stop >= min_stop_words * words or not known) else OPEN
+            for block, (stop, words) in zip(found, counts)]
 
 
 def second_pass(found: list[Block], marks: list[int]) -> list[int]:
@@ -145,7 +169,8 @@ def second_pass(found: list[Block], marks: list[int]) -> list[int]:
 
     Where those before and after differ, the nearer one counts, and the good
     one if they are as near.  A section without decided blocks is good within
-    an article; elsewhere its blocks look at the whole page.
+    an article; elsewhere its blocks look at the whole page, and are good if
+    nothing there is.
     """
     def nearest(same: bool) -> list[tuple[int, int]]:
         result = [(1 << 60, OPEN)] * len(found)
@@ -161,14 +186,15 @@ def second_pass(found: list[Block], marks: list[int]) -> list[int]:
         return result
 
     near, anywhere = nearest(True), nearest(False)
-    return [mark or near[i][1] or (GOOD if found[i].main else anywhere[i][1] or BAD)
+    nothing = GOOD not in marks
+    return [mark or near[i][1] or (GOOD if found[i].main or nothing else anywhere[i][1])
             for i, mark in enumerate(marks)]
 
 
 def main_text(html: str, max_links: float = 0.5, min_stop_words: float = 0.2, min_chars: int = 70) -> str:
     """The main text of one page, blocks joined by newlines."""
     found = blocks(html)
-    marks = second_pass(found, [first_pass(b, max_links, min_stop_words, min_chars) for b in found])
+    marks = second_pass(found, first_pass(found, max_links, min_stop_words, min_chars))
     return "\n".join(block.text for block, mark in zip(found, marks) if mark == GOOD)
 
 
@@ -177,8 +203,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Extract the main text of every page.
 
     The first pass marks blocks inside menus, headers, footers, sidebars,
-    notices, adverts, forms and comments, and blocks that consist mostly of
-    links, as bad; long blocks with enough stop words as good.  Short or
+    notices, adverts, forms and comments, and blocks outside articles that
+    consist mostly of links, as bad; long blocks with enough stop words as good.  Short or
     unusual blocks stay open, and the second pass gives them the mark of their
     nearest decided neighbours.
 
