@@ -50,10 +50,37 @@ def _latest(rows: DataFrame, column: str) -> str | None:
     return _ts(rows.agg(F.max(column)).first()[0])
 
 
-def _newer(rows: DataFrame, column: str, last: str | None, until: dt.datetime) -> DataFrame:
-    """Rows after the last one read, up to ``until``."""
+def _newer(rows: DataFrame, column: str, last: str | None, until: dt.datetime, seen: DataFrame | None) -> DataFrame:
+    """Rows not read yet, up to ``until``.
+
+    ``seen`` holds the rows read with exactly the last timestamp, so that more
+    rows with it can still arrive.
+    """
     rows = rows.where(F.col(column) <= F.lit(until))
-    return rows if last is None else rows.where(F.col(column) > F.lit(_parse_ts(last)))
+    if last is None:
+        return rows
+    at = F.lit(_parse_ts(last))
+    return rows.where(F.col(column) > at).unionByName(rows.where(F.col(column) == at).exceptAll(seen.select(*rows.columns)))
+
+
+def _read_last(new: DataFrame, column: str, latest: str | None, last: str | None, seen: DataFrame | None) -> DataFrame:
+    """All rows read so far with the largest timestamp."""
+    if latest is None:
+        return new.limit(0) if seen is None else seen
+    rows = new.where(F.col(column) == F.lit(_parse_ts(latest)))
+    return rows.unionByName(seen) if latest == last else rows
+
+
+def _side(store: StoredTable, name: str) -> DataFrame | None:
+    """A side table of the last commit."""
+    state = store.latest()
+    return None if state is None else store.spark.read.parquet(f"{state.snapshot}-{name}")
+
+
+def _years(*tables: DataFrame) -> list[int]:
+    """The years of the tables' week keys: a few dozen at most, whatever the number of rows."""
+    return sorted({row[0] for table in tables
+                   for row in table.select(F.floor(F.col("year_week") / 100).cast("int")).distinct().collect()})
 
 
 def _parse_ts(text: str | None) -> dt.datetime | None:
@@ -84,21 +111,24 @@ def update_campaign_weekly_spend(spark: SparkSession, bookings: DataFrame, store
     """Merge bookings with ``last < booked_at <= until`` into the stored weekly spend.
 
     ``last`` is the largest ``booked_at`` read so far, so bookings that arrive
-    later in a period already begun are merged by the next update.  A booking
-    that arrives after others with exactly its ``booked_at`` were read is not.
-    Returns False when nothing new has arrived.
+    later in a period already begun are merged by the next update.  Only the
+    years that new bookings touch are written.  Returns False when nothing new
+    has arrived.
     """
     state = store.latest()
-    arrived = _newer(bookings, "booked_at", state.progress["last_booked_at"] if state else None, until)
+    last, seen = state.progress["last_booked_at"] if state else None, _side(store, "last-bookings")
+    arrived = _newer(bookings, "booked_at", last, until, seen)
     latest = _latest(arrived, "booked_at")
     if latest is None:
         return False
     added = (period_spend(arrived, "block", by=campaigns.GROUP)
              .select(*CAMPAIGN_KEYS, "weekly_investment").persist())
     try:
-        table = add_totals(store.read(), added, CAMPAIGN_KEYS)
-        store.commit(table, {"last_booked_at": latest},
-                     extra={"invalid_bookings": invalid_bookings(arrived)})
+        years = _years(added)
+        table = add_totals(store.read_years("spend", years), added, CAMPAIGN_KEYS)
+        store.commit_years({"spend": table}, years, {"last_booked_at": latest},
+                           extra={"invalid_bookings": invalid_bookings(arrived),
+                                  "last-bookings": _read_last(arrived, "booked_at", latest, last, seen)})
     finally:
         added.unpersist()
     return True
@@ -117,7 +147,7 @@ def campaign_weekly_spend_catch_up(spark: SparkSession, data_dir: str, store_dir
     bookings = tables.bookings(spark, data_dir, *campaigns.FLIGHT_COLUMNS, "booked_at")
     for until in batch_bounds(bookings, "booked_at", unit):
         update_campaign_weekly_spend(spark, bookings, store, until - dt.timedelta(microseconds=1))
-    return store.read().select(*CAMPAIGN_KEYS, "weekly_investment")
+    return store.read_years("spend").select(*CAMPAIGN_KEYS, "weekly_investment")
 
 
 # ------------------------------------------------------- category table --
@@ -158,18 +188,20 @@ def update_media_category_table(spark: SparkSession, plan: DataFrame, store: Sto
     recomputed = (recomputed.withColumn("year", (F.col("year_week") / 100).cast("int"))
                   .join(touched, ["advertiser_id", "year"], "left_semi").drop("year"))
 
-    old = store.read()
-    known = None if old is None else old.select("advertiser_id").distinct()
+    known = _side(store, "advertisers")
     new_advertisers = fresh.select("advertiser_id").distinct()
+    advertisers = new_advertisers
     if known is not None:
         new_advertisers = new_advertisers.join(known, "advertiser_id", "left_anti")
+        advertisers = known.unionByName(new_advertisers)
     blank = (spine(new_advertisers, CATEGORY_SPINE)
              .withColumn("year", (F.col("year_week") / 100).cast("int"))
              .join(touched, ["advertiser_id", "year"], "left_anti").drop("year"))
     for c in campaigns.CATEGORIES:
         blank = blank.withColumn(c, F.lit(None).cast("double"))
 
-    kept = None
+    years = _years(spine(new_advertisers, CATEGORY_SPINE), touched.select((F.col("year") * 100).alias("year_week")))
+    kept, old = None, store.read_years("categories", years)
     if old is not None:
         kept = (old.withColumn("year", (F.col("year_week") / 100).cast("int"))
                 .join(touched, ["advertiser_id", "year"], "left_anti").drop("year"))
@@ -177,8 +209,8 @@ def update_media_category_table(spark: SparkSession, plan: DataFrame, store: Sto
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    store.commit(table.select(*media_plan.TABLE_COLUMNS), {"files_added": len(names)},
-                 extra={"files": files})
+    store.commit_years({"categories": table.select(*media_plan.TABLE_COLUMNS)}, years, {"files_added": len(names)},
+                       extra={"files": files, "advertisers": advertisers})
     return True
 
 
@@ -200,7 +232,7 @@ def media_category_table_catch_up(spark: SparkSession, data_dir: str,
         batch = [row["source_file"] for row in waiting.orderBy("source_file").limit(files_per_batch).collect()]
         if not update_media_category_table(spark, plan, store, batch):
             break
-    return store.read().select(*media_plan.TABLE_COLUMNS)
+    return store.read_years("categories").select(*media_plan.TABLE_COLUMNS)
 
 
 # ------------------------------------------------ search and video table --
@@ -223,8 +255,9 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
     """
     state = store.latest()
     progress = state.progress if state else {"last_loaded_at": None, "last_retrieved_at": None}
-    new_d = _newer(delivery, "loaded_at", progress["last_loaded_at"], until)
-    new_t = _newer(trend, "retrieved_at", progress["last_retrieved_at"], until)
+    seen_d, seen_t = _side(store, "last-delivery"), _side(store, "last-interest")
+    new_d = _newer(delivery, "loaded_at", progress["last_loaded_at"], until, seen_d)
+    new_t = _newer(trend, "retrieved_at", progress["last_retrieved_at"], until, seen_t)
     loaded, retrieved = _latest(new_d, "loaded_at"), _latest(new_t, "retrieved_at")
     if loaded is None and retrieved is None:
         return False
@@ -232,15 +265,17 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
     added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO)).persist()
     added_index = search_video.trend_weekly(new_t).persist()
     try:
-        old_side = (lambda name: None if state is None else
-                    spark.read.parquet(f"{state.snapshot}-{name}"))
-        weekly = add_totals(old_side("weekly"), added_weekly, search_video.WEEK_KEYS)
-        index = add_totals(old_side("index"), added_index, ["advertiser_id", "year_week"])
         new_advertisers = new_d.select("advertiser_id").distinct()
-        old_advertisers = old_side("advertisers")
+        old_advertisers = _side(store, "advertisers")
         advertisers = (new_advertisers if old_advertisers is None
                        else old_advertisers.unionByName(new_advertisers).distinct())
 
+        blank_adv = (advertisers if old_advertisers is None
+                     else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
+        years = _years(added_weekly, added_index, spine(blank_adv, MODEL_SPINE))
+        weekly = add_totals(store.read_years("weekly", years), added_weekly, search_video.WEEK_KEYS)
+        index = add_totals(store.read_years("index", years), added_index, ["advertiser_id", "year_week"])
+
         touched = (added_weekly.select("advertiser_id", "iso_year")
                    .unionByName(_year_of_key(added_index).select("advertiser_id", "iso_year"))
                    .distinct())
@@ -251,9 +286,7 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
             _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
             grid)
 
-        old = store.read()
-        blank_adv = (advertisers if old_advertisers is None
-                     else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
+        old = store.read_years("table", years)
         blank = (_year_of_key(spine(blank_adv, MODEL_SPINE))
                  .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
         for c in search_video.TABLE_COLUMNS[2:]:
@@ -263,10 +296,13 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
             kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
                     .drop("iso_year"))
             table = kept.unionByName(table)
-        store.commit(table.select(*search_video.TABLE_COLUMNS),
-                     {"last_loaded_at": loaded or progress["last_loaded_at"],
-                      "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
-                     extra={"weekly": weekly, "index": index, "advertisers": advertisers})
+        store.commit_years(
+            {"table": table.select(*search_video.TABLE_COLUMNS), "weekly": weekly, "index": index}, years,
+            {"last_loaded_at": loaded or progress["last_loaded_at"],
+             "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
+            extra={"advertisers": advertisers,
+                   "last-delivery": _read_last(new_d, "loaded_at", loaded, progress["last_loaded_at"], seen_d),
+                   "last-interest": _read_last(new_t, "retrieved_at", retrieved, progress["last_retrieved_at"], seen_t)})
     finally:
         added_weekly.unpersist()
         added_index.unpersist()
@@ -286,7 +322,7 @@ def search_video_table_catch_up(spark: SparkSession, data_dir: str, store_dir: s
     for until in batch_bounds(arrivals, "t", unit):
         update_search_video_table(spark, delivery, lookup, trend, store,
                                   until - dt.timedelta(microseconds=1))
-    return store.read().select(*search_video.TABLE_COLUMNS)
+    return store.read_years("table").select(*search_video.TABLE_COLUMNS)
 
 
 __all__ = [

@@ -2,10 +2,14 @@
 
 Incrementally maintained tables must survive a stop at any point: a run can
 die after writing data but before recording its progress.  Each update
-therefore writes a complete new snapshot to a fresh folder and only then
-appends a one-row commit record (version, snapshot path, progress).  Readers
-and restarts use the highest committed version; a snapshot without a commit
-is never read, so a rerun of the same batch cannot count rows twice.
+therefore writes to a fresh folder and only then appends a one-row commit
+record (version, snapshot path, progress).  Readers and restarts use the
+highest committed version; a snapshot without a commit is never read, so a
+rerun of the same batch cannot count rows twice.
+
+A table with week keys can be kept by year: an update then writes the years it
+touches, and the commit record names the folder that each other year is in
+since it last changed.
 
 Everything is written with Spark to the shared folder, so the store works
 on any file system the cluster uses.
@@ -75,12 +79,43 @@ class StoredTable:
         commit = self.latest()
         return None if commit is None else self.spark.read.parquet(commit.snapshot)
 
-    def commit(self, df: DataFrame, progress: dict, extra: dict[str, DataFrame] | None = None) -> Commit:
-        """Write ``df`` as the next snapshot (plus side tables), then record it."""
+    def read_years(self, name: str, years: Sequence[int] | None = None) -> DataFrame | None:
+        """The rows of a table kept by year, of all years or the given ones; None if there are none."""
+        commit = self.latest()
+        folders = {} if commit is None else commit.progress["years"].get(name, {})
+        wanted = [folders[year] for year in folders if years is None or int(year) in years]
+        return self.spark.read.parquet(*wanted) if wanted else None
+
+    def commit_years(self, tables: dict[str, DataFrame], years: Sequence[int], progress: dict,
+                     extra: dict[str, DataFrame] | None = None) -> Commit:
+        """Write the given years of tables with a ``year_week``, plus side tables, then record them.
+
+        ``tables`` hold all rows of those years; other years stay where they are.
+        """
         last = self.latest()
+        version, snapshot = self._next_snapshot(last)
+        kept = {} if last is None else last.progress["years"]
+        folders = {}
+        for name, df in tables.items():
+            (df.withColumn("stored_year", F.floor(F.col("year_week") / 100).cast("int"))
+             .where(F.col("stored_year").isin(*years)).write.partitionBy("stored_year").parquet(f"{snapshot}/{name}"))
+            written = self.spark.read.parquet(f"{snapshot}/{name}").select("stored_year").distinct().collect() \
+                if years else []
+            folders[name] = {year: folder for year, folder in kept.get(name, {}).items() if int(year) not in years} | {
+                str(row[0]): f"{snapshot}/{name}/stored_year={row[0]}" for row in written}
+        return self._record(version, snapshot, progress | {"years": folders}, extra)
+
+    def _next_snapshot(self, last: Commit | None) -> tuple[int, str]:
         version = 1 if last is None else last.version + 1
-        snapshot = os.path.join(self.root, "snapshots", f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+        return version, os.path.join(self.root, "snapshots", f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+
+    def commit(self, df: DataFrame, progress: dict, extra: dict[str, DataFrame] | None = None) -> Commit:
+        """Write ``df`` as the next snapshot (plus side tables), then record it."""
+        version, snapshot = self._next_snapshot(self.latest())
         df.write.parquet(snapshot)
+        return self._record(version, snapshot, progress, extra)
+
+    def _record(self, version: int, snapshot: str, progress: dict, extra: dict[str, DataFrame] | None) -> Commit:
         for name, side in (extra or {}).items():
             side.write.mode("overwrite").parquet(os.path.join(snapshot + "-" + name))
         record = self.spark.createDataFrame(

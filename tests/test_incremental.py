@@ -81,3 +81,29 @@ def test_search_video_table_by_arrival(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     out = incremental.search_video_table_catch_up(spark, d, os.path.join(scratch, "store"))
     _same(out, search_video.search_video_table(spark, d, os.path.join(scratch, "csv")))
+
+
+def test_rows_with_the_last_timestamp_still_count(spark, scratch):
+    """Two equal bookings and a third arrive in turn, all booked at the same moment; made up for the test."""
+    at, day = dt.datetime(2020, 5, 1, 12), dt.date(2020, 5, 4)
+    row = lambda i: (i, 1, "TV", "National", "brand", day, day, day, 10.0, at)
+    schema = ("booking_id long, advertiser_id long, channel string, sub_channel string, category string, "
+              "start_date date, end_date date, insert_date date, net_cost double, booked_at timestamp")
+    store, end = StoredTable(spark, os.path.join(scratch, "store")), dt.datetime(2030, 1, 1)
+    for ids, total in (([1], 10), ([1, 1], 20), ([1, 1, 2], 30)):
+        bookings = spark.createDataFrame([row(i) for i in ids], schema)
+        assert incremental.update_campaign_weekly_spend(spark, bookings, store, end)
+        assert not incremental.update_campaign_weekly_spend(spark, bookings, store, end)
+        assert [r["weekly_investment"] for r in store.read_years("spend").collect()] == [total]
+
+
+def test_an_update_writes_only_the_years_it_touches(spark, scratch):
+    weeks = lambda *keys: spark.createDataFrame([(k, k * 1.0) for k in keys], "year_week int, value double")
+    store = StoredTable(spark, os.path.join(scratch, "store"))
+    store.commit_years({"t": weeks(201901, 201902, 202001)}, [2019, 2020], {})
+    first = store.latest().progress["years"]["t"]
+    store.commit_years({"t": weeks(202005, 202101)}, [2020, 2021], {})
+    again = StoredTable(spark, os.path.join(scratch, "store"))
+    assert again.latest().progress["years"]["t"]["2019"] == first["2019"]
+    assert sorted(r["year_week"] for r in again.read_years("t").collect()) == [201901, 201902, 202005, 202101]
+    assert [r["year_week"] for r in again.read_years("t", [2021]).collect()] == [202101]
