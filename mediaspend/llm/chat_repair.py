@@ -104,6 +104,12 @@ def repaired_turns(edits: str, state: int, turns: Iterator[tuple[str, str]]) ->
         yield role, text
 
 
+def illegal_neighbours(symbols: str) -> int:
+    """How many neighbours have roles that cannot follow each other."""
+    roles = [ROLES[SYMBOLS.index(symbol) // 3] for symbol in symbols]
+    return sum(a + b not in ("su", "ua", "au") for a, b in zip(roles, roles[1:]))
+
+
 def _settled(chunks: DataFrame, solve: Callable, guess: str, found: str, towards: int) -> DataFrame:
     """Solve every chunk from its guess, and again while its neighbour found something else."""
     solved = stored(chunks.mapInPandas(solve, chunks.schema), "searched-chunks")
@@ -128,7 +134,7 @@ def marked_turns(ordered: DataFrame, chunk_turns: int) -> DataFrame:
         ["conv_id", "_one", "_two"], "position")
     fault = (F.when(F.col("blank"), "blank").when(F.col("first_member") < F.col("position"), "duplicate")
              .when(F.col("open"), "truncated"))
-    role = F.coalesce(F.nullif(F.instr(F.lit(ROLES[:3]), F.col("initial")) * F.least(F.length("initial"), F.lit(1)), F.lit(0)), F.lit(4)) - 1
+    role = F.when(F.col("initial") == "s", 0).when(F.col("initial") == "u", 1).when(F.col("initial") == "a", 2).otherwise(3)
     state = F.when(F.col("fault").isNull(), SOUND).when(F.col("fault") == "truncated", TRUNCATED).otherwise(DOOMED)
     return seen.withColumn("fault", fault).select(
         "conv_id", F.floor(F.col("position") / chunk_turns).alias("chunk"), "position", "turn", "fault",
@@ -185,24 +191,19 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
         for batch in batches:
             rows = [trace(symbols, tuple(behind), state, last) for symbols, behind, state, last in
                     zip(batch["symbols"], batch["behind"], batch["state"], batch["last"])]
-            batch[["edits", "cost", "end_state"]] = pd.DataFrame(rows, index=batch.index, columns=["edits", "cost", "end_state"])
-            yield batch
+            found = pd.DataFrame(rows, index=batch.index, columns=["edits", "cost", "end_state"])
+            yield batch.assign(**found, illegal=[illegal_neighbours(a + b) for a, b in zip(batch["before"], batch["symbols"])])
 
     guess = F.lit(list(AT_END)).cast("array<int>")
-    searched = _settled(chunks.select("conv_id", "chunk", "symbols", "last", guess.alias("behind"), guess.alias("ahead")),
+    searched = _settled(chunks.select("conv_id", "chunk", "symbols", "before", "last", guess.alias("behind"), guess.alias("ahead")),
                         search, "behind", "ahead", -1)
     traced = _settled(searched.select(
-        "conv_id", "chunk", "symbols", "last", "behind", F.when(F.col("chunk") == 0, EMPTY).otherwise(ASSISTANT).alias("state"),
-        F.lit("").alias("edits"), F.lit(0).cast("long").alias("cost"), F.lit(0).alias("end_state")),
-        follow, "state", "end_state", 1).select("conv_id", "chunk", "state", "edits", "cost")
-
-    pairs = F.concat("before", "symbols")
-    role_at = lambda at: F.floor((F.ascii(F.substring(pairs, at, F.lit(1))) - ord("a")) / 3)
-    follows = lambda at: (role_at(at) * 4 + role_at(at + 1)).isin(0 * 4 + 1, 1 * 4 + 2, 2 * 4 + 1)
-    illegal = F.size(F.filter(F.sequence(F.lit(1), F.greatest(F.length(pairs) - 1, F.lit(1))),
-                              lambda at: (at < F.length(pairs)) & ~follows(at)))
+        "conv_id", "chunk", "symbols", "before", "last", "behind", F.when(F.col("chunk") == 0, EMPTY).otherwise(ASSISTANT).alias("state"),
+        F.lit("").alias("edits"), F.lit(0).cast("long").alias("cost"), F.lit(0).alias("end_state"), F.lit(0).alias("illegal")),
+        follow, "state", "end_state", 1).select("conv_id", "chunk", "state", "edits", "cost", "illegal")
+
     text_in_order = F.array_sort(F.collect_list(F.struct("chunk", "edits")))
-    found = chunks.withColumn("illegal", illegal).join(traced, ["conv_id", "chunk"]).groupBy("conv_id").agg(
+    found = chunks.join(traced, ["conv_id", "chunk"]).groupBy("conv_id").agg(
         F.coalesce(F.max("high") - F.min("low") + 1 - F.sum("numbers"), F.lit(0)).cast("long").alias("gaps"),
         *[F.sum(c).alias(c) for c in ("blank", "duplicate", "truncated", "illegal", "cost")],
         F.array_join(text_in_order["edits"], "").alias("audit"))
@@ -232,9 +233,9 @@ def _repaired_lines(ordered: DataFrame, traced: DataFrame, chunk_turns: int) ->
         edits, state = "", EMPTY
         for batch in batches:
             pieces = []
-            for conv_id, at, position, role, text, start in batch.itertuples(index=False):
+            for conv_id, _, position, role, text, start in batch.itertuples(index=False):
                 if position < 0:
-                    edits, state, place = text, start, at * chunk_turns
+                    edits, state = text, start
                     continue
                 taken = len(edits) - len(edits.lstrip("I")) + 1
                 if len(edits.rstrip("I")) == taken:
@@ -243,8 +244,7 @@ def _repaired_lines(ordered: DataFrame, traced: DataFrame, chunk_turns: int) ->
                 edits = edits[taken:]
                 if lines:
                     state = {"s": SYSTEM, "u": USER, "a": ASSISTANT}[lines[-1][0][:1]]
-                    pieces.append((conv_id, at * chunk_turns + position % chunk_turns,
-                                   "\n".join(f"{role}:{text}" for role, text in lines)))
+                    pieces.append((conv_id, position, "\n".join(f"{role}:{text}" for role, text in lines)))
             yield pd.DataFrame(pieces, columns=["conv_id", "place", "lines"])
 
     id_type = ordered.schema["conv_id"].dataType.simpleString()
