@@ -30,7 +30,7 @@ class TokenCache(dict):
     a row.  Forgets all chunks beyond ``most``, which bounds its memory.
     """
 
-    def __init__(self, tokenizer: str, most: int = 1_500_000):
+    def __init__(self, tokenizer: str, most: int = 600_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self[""] = b""
         self.separator = next(iter(sorted(self.tokenizer.get_added_tokens_decoder().items())), None)
