@@ -118,23 +118,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, per_label: i
     The fold is the CRC-32 of the id as text, modulo ``folds``.  The sample
     holds at most ``per_label`` documents of each label, of at most
     ``max_chars`` characters each, so it fits the driver at any corpus size.
-    With fewer than two labels every document gets the rate of label 1 there
-    is, or 0.5.
+    Where the sample does not show both labels, every document gets the rate of
+    label 1 among all labels, or 0.5 without any.
     """
     usable = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
         f"quality IN (0, 1) AND crc32(cast(doc_id AS string)) % {folds} != 0")
     counts = {row["quality"]: row["count"] for row in usable.groupBy("quality").count().collect()}
-    if len(counts) < 2:
-        rate = float(next(iter(counts), 0.5))
-        return QualityModel(np.zeros(1, np.float32), math.log((rate + 1e-3) / (1 - rate + 1e-3)))
     picked = [usable.filter(f"quality = {label}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-              for label in counts]
+              for label in (0, 1)]
     sample = (
         docs.select("doc_id", text_or_empty("text").alias("text")).filter(F.length("text") <= max_chars)
         .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
         .toPandas().drop_duplicates("text").sort_values("doc_id")
     )
     total = sum(counts.values())
+    if sample["quality"].nunique() < 2:
+        rate = counts.get(1, 0) / total if total else 0.5
+        return QualityModel(np.zeros(1, np.float32), math.log((rate + 1e-3) / (1 - rate + 1e-3)))
     return train(sample["text"].tolist(), sample["quality"].tolist(), (counts[0] / total, counts[1] / total))
 
 
