@@ -89,16 +89,29 @@ def in_sequence(rows: DataFrame, order: list[str], group: str | None = None) ->
     )
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 18) -> DataFrame:
-    """The rows whose ``key`` may occur in ``keys``, found within the scan.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str, slots: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``keys``, and those whose key does not, told apart within the scan.
 
-    What is broadcast are the keys' hashes modulo ``slots``, so its size is
-    bounded however many keys there are.  Every row with a key of ``keys``
-    stays; a few others may, and the caller's exact join removes them.
+    What is broadcast is one bit for each of ``slots`` hash values, 64 of them
+    in a number, so it stays below a few megabytes however many keys there are.
+    Every row with a key of ``keys`` is in the first part; a few others are too,
+    and the caller's exact join removes them.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int").alias("_slot")
-    wanted = keys.select(slot).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(wanted), "_slot", "left_semi").drop("_slot")
+    def slot(table: DataFrame) -> DataFrame:
+        at = F.pmod(F.xxhash64(key), F.lit(slots))
+        return table.withColumns({"_word": F.floor(at / 64).cast("int"), "_bit": (at % 64).cast("int")})
+
+    taken = slot(keys.select(key)).groupBy("_word").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bit"))).alias("_taken"))
+    rows, taken = slot(rows).alias("row"), F.broadcast(taken.alias("key"))
+    match = (F.col("row._word") == F.col("key._word")) & (F.call_function("getbit", "key._taken", "row._bit") == 1)
+    return (rows.join(taken, match, "left_semi").drop("_word", "_bit"),
+            rows.join(taken, match, "left_anti").drop("_word", "_bit"))
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may occur in ``keys``; an exact join must follow."""
+    return split_by_keys(rows, keys, key)[0]
 
 
 def joined_digests(pieces: DataFrame, keys: list[str], order: str, piece: str, separator: str, name: str) -> DataFrame:

@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaspend.llm.common import groups_of, stored, with_group_totals
-from mediaspend.llm.repeated_passages import copies_of_texts, keyed_texts, split_by_keys
+from mediaspend.llm.common import groups_of, split_by_keys, stored, with_group_totals
+from mediaspend.llm.repeated_passages import copies_of_texts, keyed_texts
 from mediaspend.llm.rolling import mixed, window_hashes, word_values
 
 #: A signature has BANDS x ROWS values; documents that agree in a whole band are candidates.
@@ -191,7 +191,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
             root = roots(len(sets), left, right)
             yield pd.DataFrame({"key": group["key"], "root": group["key"][root], "links": links})[links > 0]
 
-    suspects = split_by_keys(texts, likely)[0].select("key", "text").join(likely, "key").dropDuplicates(["key", "task"])
+    suspects = split_by_keys(texts, likely, "key")[0].select("key", "text").join(likely, "key").dropDuplicates(["key", "task"])
     verified = stored(suspects.repartition("task").sortWithinPartitions("task")
                       .mapInPandas(verify, "key long, root long, links long"), "verified-links")
     classes = components(verified.select(F.col("key").alias("a"), F.col("root").alias("b")))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaspend.llm.common import stored, text_or_empty, with_group_totals
+from mediaspend.llm.common import split_by_keys, stored, text_or_empty, with_group_totals
 from mediaspend.llm.rolling import anchors, covered, runs, window_hashes, word_values
 
 Values = Callable[[bytes], np.ndarray]
@@ -52,15 +52,6 @@ def shared_anchors(texts: DataFrame, copies: DataFrame, values: Values, window:
     )
 
 
-def split_by_keys(texts: DataFrame, keys: DataFrame, slots: int = 1 << 18) -> tuple[DataFrame, DataFrame]:
-    """Texts whose key may be among ``keys``, and those whose key is not."""
-    slot = F.pmod("key", F.lit(slots)).cast("int").alias("_slot")
-    wanted = F.broadcast(keys.select(slot).distinct())
-    texts = texts.withColumn("_slot", slot)
-    return (texts.join(wanted, "_slot", "left_semi").drop("_slot"),
-            texts.join(wanted, "_slot", "left_anti").drop("_slot"))
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 11) -> DataFrame:
     """Remove every word covered by a window of words that also starts elsewhere.
 
@@ -91,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 11)
                 yield pd.DataFrame({"key": key, "start": starts,
                                     "hash": window_hashes(values, window)[starts].view(np.int64)})
 
-    windows = stored(split_by_keys(texts, places)[0].join(places, "key").select("key", "text", "places")
+    windows = stored(split_by_keys(texts, places, "key")[0].join(places, "key").select("key", "text", "places")
                      .mapInPandas(hash_windows, "key long, start int, hash long"), "windows")
     starts = (
         with_group_totals(windows, ["hash"], "key").filter("group_size > 1")
@@ -116,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, gram: int = 11)
             batch[["n_words", "removed", "kept_text"]] = pd.DataFrame(rows, index=batch.index, dtype=object)
             yield batch[["doc_id", "n_words", "removed", "kept_text"]]
 
-    near, far = split_by_keys(texts, spans)
+    near, far = split_by_keys(texts, spans, "key")
     rows = near.join(spans, "key", "left").unionByName(far, allowMissingColumns=True).select(
         "doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "starts")
     id_type = rows.schema["doc_id"].dataType.simpleString()

@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaspend.llm.common import groups_of, stored, with_group_totals
-from mediaspend.llm.repeated_passages import copies_of_texts, keyed_texts, shared_anchors, split_by_keys
+from mediaspend.llm.common import groups_of, split_by_keys, stored, with_group_totals
+from mediaspend.llm.repeated_passages import copies_of_texts, keyed_texts, shared_anchors
 from mediaspend.llm.rolling import anchors, byte_values, covered, runs, window_hashes
 
 _NONE = 0xFFFF  #: stands before a suffix that is a whole string
@@ -176,7 +176,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 50,
             yield pd.DataFrame(rows, columns=columns)
 
     parts = stored(
-        split_by_keys(texts, places)[0].join(places, "key").select("key", "text", "places")
+        split_by_keys(texts, places, "key")[0].join(places, "key").select("key", "text", "places")
         .mapInPandas(cut_parts, "key long, core long, before int, around binary, starts array<int>, windows int")
         .withColumns({"start": F.col("starts")[0], "owner": F.struct("key", F.col("starts")[0].alias("start")),
                       "digest": F.xxhash64("core", "before", "around")}), "window-parts")
@@ -253,7 +253,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 200, gram: int = 50,
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": sizes, "removed": removed, "kept": kept})
 
-    near, far = split_by_keys(texts, spans)
+    near, far = split_by_keys(texts, spans, "key")
     rows = near.join(spans, "key", "left").unionByName(far, allowMissingColumns=True).select(
         "doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "starts")
     id_type = rows.schema["doc_id"].dataType.simpleString()
