@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.llm.benchmark_leaks import benchmark_leaks
-from mediaspend.llm.common import stored
+from mediaspend.llm.common import split_by_keys, stored
 from mediaspend.llm.exact_copies import exact_copies
 from mediaspend.llm.near_copies import near_copies
 from mediaspend.llm.packing import pack
@@ -20,8 +20,14 @@ from mediaspend.llm.queries import GOOD_SCORE, read
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not among ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose id is not among ``ids``.
+
+    Only documents that may be among them are shuffled; the rest are told apart
+    where they are read.
+    """
+    ids = stored(ids.select("doc_id").distinct(), "dropped-ids")
+    suspects, others = split_by_keys(docs, ids, "doc_id")
+    return others.unionByName(suspects.join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,13 +37,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    marked = stored(exact_copies(docs), "exact-copies").groupBy("doc_id").agg(
-        F.count("*").alias("rows"), F.max("kept").alias("kept"))
-    rest = _without(docs, marked.filter("rows > 1 OR NOT kept"))
-    # An id on several rows: equal rows among them are one document.
-    repeated = docs.join(marked.filter("rows > 1 AND kept").select("doc_id"), "doc_id", "left_semi")
-    return rest.unionByName(repeated.dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    """Keep the document with the smallest id of each group of equal texts.
+
+    An id on several rows with equal texts is one document.
+    """
+    marked = exact_copies(docs).groupBy("doc_id").agg(F.count("*").alias("_rows"), F.max("kept").alias("_kept"))
+    marked = stored(marked.filter("_rows > 1 OR NOT _kept"), "exact-copies")
+    suspects, others = split_by_keys(docs, marked, "doc_id")
+    kept = suspects.join(marked, "doc_id", "left").filter("_kept IS NULL OR _kept")
+    return others.unionByName(kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
