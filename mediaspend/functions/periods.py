@@ -50,6 +50,13 @@ def iso_week_key(d) -> Column:
     return (iso_year(d) * 100 + iso_week(d)).cast("int")
 
 
+def iso_week_monday(key) -> Column:
+    """The Monday of an ISO week key: 201901 -> 2018-12-31."""
+    key = as_col(key)
+    fourth = F.make_date(F.floor(key / 100).cast("int"), F.lit(1), F.lit(4))
+    return F.date_add(fourth, (key % 100 - 1) * 7 - monday_index(fourth))
+
+
 def calendar_iso_week_key(d) -> Column:
     """Calendar year * 100 + ISO week: 2018-12-31 -> 201801, 2021-01-01 -> 202153."""
     d = as_col(d)

@@ -121,6 +121,44 @@ def yearly_media_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
          * 1000).alias("cpm"))
 
 
+def cpm_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why cost per thousand impressions changed from one ISO year to the next.
+
+    The price effect is what dearer or cheaper products explain at an
+    unchanged mix, the mix effect what the shift between products explains at
+    unchanged prices; together they are the whole change.  A product bought in
+    one of the years only has that year's price in both.
+
+    Every product's year counts once as the current and once as the preceding
+    one, so the years meet in a grouping instead of a self-join.
+    """
+    rows = classify(tables.delivery(spark, data_dir, *DELIVERY_MEASURES), tables.product_media(spark, data_dir))
+    rows = rows.where("cost IS NOT NULL AND impressions > 0")
+    yearly = rows.groupBy("advertiser_id", "media_type", "product", iso_year("report_date").cast("int").alias("year")).agg(
+        F.sum("cost").cast("double").alias("cost"), F.sum("impressions").cast("double").alias("shown"))
+    roles = yearly.withColumn("before", F.explode(F.array(F.lit(0), F.lit(1))))
+    now, before = F.col("before") == 0, F.col("before") == 1
+    by = ["advertiser_id", "media_type", (F.col("year") + F.col("before")).alias("iso_year")]
+    products = roles.groupBy(*by, "product").agg(*[
+        F.sum(F.when(role, F.col(column))).alias(f"{column}_{name}")
+        for role, name in ((now, "now"), (before, "before")) for column in ("cost", "shown")])
+
+    price, old_price = F.col("cost_now") / F.col("shown_now"), F.col("cost_before") / F.col("shown_before")
+    products = products.withColumns({"price": F.coalesce(price, old_price), "old_price": F.coalesce(old_price, price)})
+    dearer, level = F.col("price") - F.col("old_price"), F.col("price") + F.col("old_price")
+    totals = products.groupBy("advertiser_id", "media_type", "iso_year").agg(
+        *[F.sum(c).alias(c) for c in ("cost_now", "shown_now", "cost_before", "shown_before")],
+        *[F.coalesce(F.sum(F.col(f"shown_{year}") * value), F.lit(0.0)).alias(f"{name}_{year}")
+          for year in ("now", "before") for name, value in (("dearer", dearer), ("level", level))])
+    share_now, share_before = 500 / F.col("shown_now"), 500 / F.col("shown_before")
+    return totals.where("shown_now IS NOT NULL AND shown_before IS NOT NULL").select(
+        "advertiser_id", "media_type", "iso_year",
+        (F.col("cost_now") / F.col("shown_now") * 1000).alias("cpm"),
+        (F.col("cost_before") / F.col("shown_before") * 1000).alias("previous_cpm"),
+        (F.col("dearer_now") * share_now + F.col("dearer_before") * share_before).alias("price_effect"),
+        (F.col("level_now") * share_now - F.col("level_before") * share_before).alias("mix_effect"))
+
+
 def delivery_week_key_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classified cost whose calendar-year week key differs from its ISO key."""
     rows = classify(tables.delivery(spark, data_dir, *DELIVERY_MEASURES),

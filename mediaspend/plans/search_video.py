@@ -142,7 +142,11 @@ def build_search_video_table(delivery: DataFrame, product_media: DataFrame, tren
 
 def table_from_weekly(weekly: DataFrame, index: DataFrame, grid: DataFrame) -> DataFrame:
     """The Search and video table from weekly totals and the weekly interest index."""
-    neutral = neutralized(allocated(weekly), index)
+    return table_from_spend(neutralized(allocated(weekly), index), grid)
+
+
+def table_from_spend(neutral: DataFrame, grid: DataFrame) -> DataFrame:
+    """Weekly Search and video spend side by side on the grid's rows, zero-filled."""
     series = neutral.groupBy("advertiser_id", "year_week").agg(
         _of(SEARCH, "cost").cast("double").alias("search_original"),
         _of(SEARCH, "distributed").alias("search_distributed"),
