@@ -21,8 +21,14 @@ def unescaped(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Words, numbers and signs, each counted once for every six characters begun."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,6}|\p{N}{1,3}|[^\s\p{L}\p{N}]{1,3}"))
+    """About as many tokens as a byte-level tokenizer makes of the text, rather more than fewer.
+
+    Latin words count once for every four letters begun, digits singly and
+    signs in pairs.  Other scripts count by their bytes, the most they can be
+    cut into, since many of them have no spaces and few tokens of their own.
+    """
+    latin = F.regexp_count(text, F.lit(r"\p{IsLatin}{1,4}|[0-9]|[!-/:-@\[-`{-~]{1,2}"))
+    return latin + F.octet_length(F.regexp_replace(text, r"[\x00-\x7F\p{IsLatin}]+", ""))
 
 
 def _numbered(turns: DataFrame, block_turns: int) -> DataFrame:
