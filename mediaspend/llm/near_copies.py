@@ -60,21 +60,64 @@ def likely_pairs(signatures: np.ndarray, side: np.ndarray, band: int, threshold:
     """Pairs that may reach the threshold and first agree in this band.
 
     Rows of both sides are paired with each other; rows of one side alone are
-    paired among themselves.
+    paired among themselves.  A few values are compared at a time, and texts
+    whose pairs have all lost their chance are left out of the next look.
     """
     if side.any() and not side.all():
-        left, right = (x.ravel() for x in np.meshgrid(*(np.flatnonzero(side == s) for s in (0, 1)), indexing="ij"))
+        left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        alive = np.ones((len(left), len(right)), bool)
     else:
-        left, right = np.triu_indices(len(side), 1)
-    equal = np.zeros(len(left), np.int64)
+        left = right = np.arange(len(side))
+        alive = np.triu(np.ones((len(left), len(left)), bool), 1)
+
+    def agree(value: int) -> np.ndarray:
+        return signatures[left, value][:, None] == signatures[right, value]
+
+    for first in range(0, band * ROWS, ROWS):
+        alive &= ~np.logical_and.reduce([agree(value) for value in range(first, first + ROWS)])
+    equal = np.zeros(alive.shape, np.uint8)
     for step, least in enumerate(least_matches(threshold, tolerance)):
-        at = slice(step * STEP, (step + 1) * STEP)
-        equal += (signatures[left, at] == signatures[right, at]).sum(axis=1)
-        alive = equal >= least
-        left, right, equal = left[alive], right[alive], equal[alive]
-    earlier = (signatures[left, :band * ROWS] == signatures[right, :band * ROWS]).reshape(len(left), band, ROWS)
-    first = ~earlier.all(axis=2).any(axis=1)
-    return left[first], right[first]
+        rows, columns = alive.any(axis=1), alive.any(axis=0)
+        if not (rows.all() and columns.all()):
+            left, right = left[rows], right[columns]
+            alive, equal = alive[rows][:, columns], equal[rows][:, columns]
+        for value in range(step * STEP, (step + 1) * STEP):
+            equal += agree(value)
+        alive &= equal >= least
+    rows, columns = np.nonzero(alive)
+    return left[rows], right[columns]
+
+
+def shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two sets have in common; sets are sorted and distinct.
+
+    Each member that several sets have is a column with a 1 for those sets, and
+    the table times itself counts them.  Columns are made for one part of the
+    hash range after the other and multiplied some at a time, which bounds the
+    memory for long texts.
+    """
+    parts = 1 + sum(map(len, sets)) // (1 << 21)
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
+    cut = [np.split(members, np.searchsorted(members, edges)) for members in sets]
+    width = max(1, (1 << 23) // len(sets))
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for part in range(parts):
+        owners = np.repeat(np.arange(len(sets)), [len(pieces[part]) for pieces in cut])
+        members = np.concatenate([pieces[part] for pieces in cut])
+        if not len(members):
+            continue
+        order = np.argsort(members, kind="stable")
+        owners, members = owners[order], members[order]
+        same = members[1:] == members[:-1]
+        common = np.append(same, False) | np.append(False, same)
+        column = np.cumsum(np.append(True, ~same)[common]) - 1
+        owners = owners[common]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            low, high = np.searchsorted(column, (start, start + width))
+            table = np.zeros((len(sets), column[high - 1] - start + 1), np.float32)
+            table[owners[low:high], column[low:high] - start] = 1
+            shared += table @ table.T
+    return shared
 
 
 def roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -182,8 +225,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
             signatures = np.stack([np.frombuffer(s, np.uint32) for s in group["signature"]])
             left, right = likely_pairs(signatures, group["side"], int(group["band"][0]), threshold, tolerance)
             sets = [shingle_set(text, shingle_words) for text in group["text"]]
-            shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                               for a, b in zip(left.tolist(), right.tolist())])
+            shared = shared_sizes(sets)[left, right]
             sizes = np.array([len(s) for s in sets])
             true = shared >= threshold * (sizes[left] + sizes[right] - shared) - 1e-9
             left, right = left[true], right[true]
