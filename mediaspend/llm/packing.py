@@ -36,6 +36,8 @@ class TokenCache(dict):
         self.separator = next(iter(sorted(self.tokenizer.get_added_tokens_decoder().items())), None)
         normal = self.tokenizer.normalizer
         self.ignores_case = bool(normal) and normal.normalize_str("A") == "a"
+        self.model, self.spelling = self.tokenizer.model, self._spelling()
+        self.letters = {chr(letter) for letter in self.spelling}
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -47,7 +49,15 @@ class TokenCache(dict):
                     self[""] = b""
                     new = list(set(chunks))
                 parts = {chunk: self._parts(chunk) for chunk in new}
-                unknown = [part for part in {part for pair in parts.values() for part in pair} if part not in self]
+                unknown = []
+                for part in {part for pair in parts.values() for part in pair}:
+                    if part in self:
+                        continue
+                    if self.letters.issuperset(part):
+                        tokens = self.model.tokenize(part.translate(self.spelling))
+                        self[part] = array("I", [token.id for token in tokens]).tobytes()
+                    else:
+                        unknown.append(part)
                 for at in range(0, len(unknown), 100):
                     self._learn(unknown[at:at + 100])
                 for chunk, (word, signs) in parts.items():
@@ -56,10 +66,28 @@ class TokenCache(dict):
 
     def _parts(self, chunk: str) -> tuple[str, str]:
         """A plain word and the signs after it, which are never one token; else the chunk."""
-        word = chunk.rstrip(SIGNS) if chunk.isascii() else ""
-        if not word.isalnum():
-            return chunk, ""
-        return word.lower() if self.ignores_case else word, chunk[len(word):]
+        word = chunk.rstrip(SIGNS)
+        signs = chunk[len(word):]
+        if self.ignores_case:
+            word = word.lower()
+        if word.isascii() and word.isalnum() or word and self.letters.issuperset(word):
+            return word, signs
+        return chunk, ""
+
+    def _spelling(self) -> dict[int, str]:
+        """How the model spells Latin letters that are neither normalised nor divided.
+
+        Words of these letters alone can go straight to the model.  Empty if
+        the tokenizer treats a run of them otherwise than letter by letter.
+        """
+        normal, divide = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = [letter for letter in map(chr, range(0x250))
+                   if letter.isalpha() and (not normal or normal.normalize_str(letter) == letter)]
+        if not divide or not letters:
+            return {}
+        spelled = ["".join(part for part, _ in divide.pre_tokenize_str(letter)) for letter in letters]
+        whole = [part for part, _ in divide.pre_tokenize_str("".join(letters))]
+        return str.maketrans(dict(zip(letters, spelled))) if whole == ["".join(spelled)] else {}
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode chunks in one call, kept apart by a special token."""
