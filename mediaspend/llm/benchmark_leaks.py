@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,47 @@ def shingles(text: str, size: int) -> Column:
     return F.array_distinct(F.get(F.transform(F.array(words), runs), F.lit(0)))
 
 
+def sketch(hashes: Column, bins: float) -> Column:
+    """One-permutation MinHash of a set of hashes: the least hash of each bin.
+
+    Sets are partitioned by size, each partition reaching to twice the size of
+    the one before, and get ``bins`` bins for each hash of its largest sets.
+    So a hash has the same chance to stay in the sketch of a short document and
+    of a very long one.
+    """
+    def least(ordered: Column) -> Column:
+        bits = F.greatest(F.ceil(F.log2(F.size(ordered) * F.lit(float(bins)))), F.lit(1)).cast("int")
+
+        def of_bins(shift: Column) -> Column:
+            def bin_of(value: Column) -> Column:
+                return F.call_function("shiftright", value, shift)
+            return F.filter(ordered, lambda value, at: (at == 0) | (
+                bin_of(value) != bin_of(F.get(ordered, at - 1))))
+
+        return F.get(F.transform(F.array(64 - bits), of_bins), F.lit(0))
+
+    return F.get(F.transform(F.array(F.sort_array(hashes)), least), F.lit(0))
+
+
+def hashes_to_share(bins: float, missed: float) -> int:
+    """How many hashes a document must share with an item for its sketch to hold one, but for a chance of ``missed``."""
+    displaced = 1 - bins * (1 - math.exp(-1 / bins))
+    return math.ceil(math.log(missed) / math.log(displaced))
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5,
-                    max_broadcast: int = 2_000_000) -> DataFrame:
+                    max_broadcast: int = 2_000_000, bins: float = 4.0, missed: float = 1e-6) -> DataFrame:
     """Find documents that contain a benchmark item.
 
-    Items are sketched by their smallest shingle hashes.  The size of an item
-    decides how many: one more than the shingles that may be missing at the
-    ``threshold``, so a document that contains the item always shares one of
-    them, however long it is.  Documents that share a sketch value are the
-    candidates, and the exact share of the item's shingles decides.  Sketches
-    and items are broadcast up to ``max_broadcast`` shingles in all, and joined
-    by shuffle beyond.
+    Documents are partitioned by size and sketched by MinHash (:func:`sketch`).
+    Of each item so many of its smallest hashes are looked up in the sketches
+    that a document containing it at the ``threshold`` goes unnoticed with a
+    chance of at most about ``missed``.  Items too short for that, under 9
+    shingles by default, are looked up among all hashes of the documents, which
+    misses none.  The exact share of the item's shingles then decides.  Fewer
+    ``bins`` make shorter sketches and more items too short for them.  Items are
+    broadcast up to ``max_broadcast`` shingles in all, and joined by shuffle
+    beyond.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``item_shingles``, ``shared_shingles`` and ``containment``.  Texts of fewer
@@ -46,14 +78,23 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, s
     tests = stored(tests.select("item_id", shingles("text", shingle_words).alias("shingles")), "test-items")
     tests = tests.filter("size(shingles) > 0").withColumn(
         "needed", F.ceil(F.size("shingles") * threshold - 1e-9).cast("int"))
-    total = tests.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    small = F.broadcast if total <= max_broadcast else (lambda rows: rows)
-
-    sketches = tests.select("item_id", F.explode(F.slice(
-        F.array_sort("shingles"), 1, F.size("shingles") - F.col("needed") + 1)).alias("shingle"))
-    candidates = stored(
-        texts.select("doc_id", F.explode_outer(shingles("text", shingle_words)).alias("shingle"))
-        .join(small(sketches), "shingle").select("doc_id", "item_id").distinct(), "leak-candidates")
+    enough = hashes_to_share(bins, missed)
+    short = F.col("needed") < enough
+    total, n_short = tests.agg(F.sum(F.size("shingles")), F.count_if(short)).first()
+    small = F.broadcast if (total or 0) <= max_broadcast else (lambda rows: rows)
+
+    def sharing(hashes: Column, wanted: DataFrame, shared: int) -> DataFrame:
+        """Documents and items with a common hash, looking up ``shared`` more of an item's than may be missing."""
+        values = wanted.select("item_id", F.explode(F.slice(
+            F.array_sort("shingles"), 1, F.size("shingles") - F.col("needed") + shared)).alias("shingle"))
+        return texts.select("doc_id", F.explode_outer(hashes).alias("shingle")).join(
+            small(values), "shingle").select("doc_id", "item_id")
+
+    hashes = shingles("text", shingle_words)
+    candidates = sharing(sketch(hashes, bins), tests.filter(~short), enough)
+    if n_short:
+        candidates = candidates.unionByName(sharing(hashes, tests.filter(short), 1))
+    candidates = stored(candidates.distinct(), "leak-candidates")
 
     suspects = possible_matches(texts, candidates, "doc_id").select(
         "doc_id", shingles("text", shingle_words).alias("shingles"))
