@@ -97,11 +97,14 @@ def _date(text: Column) -> Column:
             .when(slashed, F.try_to_date(text, "yyyy/MM/dd")))
 
 
-def _number(text: Column, pattern: str, dtype: str) -> tuple[Column, Column]:
-    """(value, ok): NA is a valid NULL; otherwise the text must match and fit."""
-    value = F.when(text.rlike(pattern), text.try_cast(dtype))
-    ok = (text == MISSING) | value.isNotNull() | text.isNull()
-    return F.when(text != MISSING, value), ok
+def _number(text: Column, pattern: str, dtype: str) -> Column:
+    """The text's number, or NULL where it does not match or fit."""
+    return F.when(text.rlike(pattern), text.try_cast(dtype))
+
+
+def _read(text: str, value: str) -> Column:
+    """The text gave a number, or is a valid NULL: NA or no such column."""
+    return F.col(value).isNotNull() | F.col(text).isNull() | (F.col(text) == MISSING)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -111,6 +114,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     delivery columns of PARSED_COLUMNS.  Lines of a file without a header
     line are rejected for their field count.  The headers, one row per file,
     are counted and broadcast up to BROADCAST_FILES, so lines are not shuffled.
+    A line is split and its values are read once, whatever is filtered later.
     """
     headers = file_headers(lines)
     if headers.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
@@ -119,29 +123,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     semi = F.col("separator") == ";"
     line = F.col("line")
     fields = F.when(well_formed(line, semi), F.transform(split_fields(line, semi), unquote))
-    body = body.withColumn("fields", fields)
-
-    date_text = _value(REPORT_DATE)
-    cost_text = _value(COST)
-    cost_number = F.when(semi, F.regexp_replace(cost_text, ",", ".")).otherwise(cost_text)
-    cost_pattern = F.when(semi, cost_text.rlike(r"\A[+-]?[0-9]+(,[0-9]+)?\z")).otherwise(
-        cost_text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"))
-    cost = F.when(cost_text != MISSING,
-                  F.when(cost_pattern, cost_number.try_cast("decimal(18,2)")))
-    cost_ok = (cost_text == MISSING) | cost.isNotNull() | cost_text.isNull()
-    impressions, impressions_ok = _number(_value(IMPRESSIONS), INTEGER, "bigint")
-    account, account_ok = _number(_value(ACCOUNT), INTEGER, "bigint")
-    report_date = _date(date_text)
-
+    # Fields, texts, values and reason are columns of their own: as one nested
+    # expression they are computed many times and are too large to be compiled.
+    texts = body.withColumn("fields", fields).select(
+        "file_name", "line_no", "line", "header", semi.alias("semi"),
+        (F.col("fields").isNotNull() & F.col("names").isNotNull()
+         & (F.size("fields") == F.size("names"))).alias("fits"), _value(REPORT_DATE).alias("date_text"),
+        _value(PRODUCT).alias("product"), _value(COST).alias("cost_text"),
+        _value(IMPRESSIONS).alias("impressions_text"), _value(ACCOUNT).alias("account_text"))
+    cost_text = F.when(F.col("semi"), F.translate("cost_text", ",.", ".,")).otherwise(F.col("cost_text"))
+    values = texts.withColumns({
+        "report_date": _date(F.col("date_text")),
+        "cost": _number(cost_text, r"\A[+-]?[0-9]+(\.[0-9]+)?\z", "decimal(18,2)"),
+        "impressions": _number(F.col("impressions_text"), INTEGER, "bigint"),
+        "advertiser_id": _number(F.col("account_text"), INTEGER, "bigint")})
+    numbers_ok = (_read("cost_text", "cost") & _read("impressions_text", "impressions")
+                  & _read("account_text", "advertiser_id"))
     reason = (F.when(line == "", "empty")
               .when(line == F.col("header"), "header")
-              .when(F.col("fields").isNull() | F.col("names").isNull() | (F.size("fields") != F.size("names")), "field_count")
-              .when(report_date.isNull(), "bad_date")
-              .when(~(cost_ok & impressions_ok & account_ok), "bad_number"))
-    return body.select(
-        "file_name", "line_no", "line", reason.alias("reason"),
-        account.alias("advertiser_id"), report_date.alias("report_date"),
-        _value(PRODUCT).alias("product"), cost.alias("cost"), impressions.alias("impressions"))
+              .when(~F.coalesce("fits", F.lit(False)), "field_count")
+              .when(F.col("report_date").isNull(), "bad_date")
+              .when(~numbers_ok, "bad_number"))
+    # A filter on plain columns would move below them and compute them anew.
+    found = ["reason", "advertiser_id", "report_date", "product", "cost", "impressions"]
+    return values.withColumn("reason", reason).select(
+        "file_name", "line_no", "line", F.stack(F.lit(1), *map(F.col, found)).alias(*found))
 
 
 def parsed_rows(parsed: DataFrame) -> DataFrame:
@@ -171,8 +177,8 @@ def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     spread over many tasks like any other input.  A line's number is its
     position inside its split plus the lines of the file's earlier splits:
     one count per split (a row per split, not per line) gives those offsets,
-    which are joined back to the lines by (file, split), so the lines
-    themselves are never shuffled.  ``\n``, ``\r\n`` and ``\r`` end a line,
+    which are broadcast and joined back to the lines by (file, split), so the
+    lines themselves are never shuffled.  ``\n``, ``\r\n`` and ``\r`` end a line,
     a final line break adds no empty line, and an empty file has no lines.
     Compressed files (``.gz``) are decompressed on read as one split each.
     """
@@ -189,5 +195,5 @@ def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     offsets = splits.select("file_name", "_split", "_first",
                             F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
     line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
-    return (raw.join(offsets, ["file_name", "_split"])
+    return (raw.join(F.broadcast(offsets), ["file_name", "_split"])
                .select("file_name", line_no.cast("int").alias("line_no"), "line"))

@@ -7,7 +7,7 @@ import datetime as dt
 import re
 from decimal import Decimal, InvalidOperation
 
-from mediaspend.sources.export_lines import file_layouts, parse_lines
+from mediaspend.sources.export_lines import file_layouts, parse_lines, parsed_rows
 
 FILES = {
     "a.csv": ["ReportDate,Product,Cost,Impressions",
@@ -151,3 +151,10 @@ def test_very_long_lines_and_files_without_header(spark):
         spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()}
     assert got[("a.csv", 2)] == (None, long)
     assert [got[key][0] for key in (("a.csv", 3), ("a.csv", 4), ("b.csv", 2))] == ["field_count"] * 3
+
+
+def test_a_filter_does_not_split_lines_again(spark):
+    lines = spark.createDataFrame([("f", 1, "Account,ReportDate"), ("f", 2, "1,2020-01-01")],
+                                  "file_name string, line_no int, line string")
+    plan = parsed_rows(parse_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 4  # header and lines, each by both separators
