@@ -42,9 +42,13 @@ DELIVERY_KEYS = ["advertiser_id", "media_type", "year_week"]
 TREND_KEYS = ["advertiser_id", "year_week"]
 
 
-def _landing(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def _landing(spark: SparkSession, path: str, schema: str, batch_size: int) -> DataFrame:
+    """The files landing in ``path``, in micro-batches of up to ``batch_size`` bytes.
+
+    A feed may land as many small files, so a batch is measured by size: each
+    batch costs a few jobs and a new snapshot, however little it holds.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
 
 
 def _accumulate(store: StoredTable, keys: list[str], totals):
@@ -70,9 +74,9 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def stream_weekly_delivery_totals(spark: SparkSession, landing: str, product_media: DataFrame,
-                                  work_dir: str, files_per_batch: int = 1) -> DataFrame:
+                                  work_dir: str, batch_size: int = 1 << 30) -> DataFrame:
     """Weekly totals kept current from delivery files in ``landing``; returns the stored table."""
-    rows = _landing(spark, landing, DELIVERY_SCHEMA, files_per_batch).select(
+    rows = _landing(spark, landing, DELIVERY_SCHEMA, batch_size).select(
         "advertiser_id", "report_date", "product", "cost", "impressions")
 
     def totals(batch: DataFrame) -> DataFrame:
@@ -89,9 +93,9 @@ def stream_weekly_delivery_totals(spark: SparkSession, landing: str, product_med
 
 
 def stream_weekly_trend_index(spark: SparkSession, landing: str, work_dir: str,
-                              files_per_batch: int = 1) -> DataFrame:
+                              batch_size: int = 1 << 30) -> DataFrame:
     """Weekly interest index kept current from interest downloads in ``landing``."""
-    rows = _landing(spark, landing, TREND_SCHEMA, files_per_batch)
+    rows = _landing(spark, landing, TREND_SCHEMA, batch_size)
 
     def totals(batch: DataFrame) -> DataFrame:
         return (trend_interest(batch).groupBy(*TREND_KEYS)
@@ -105,7 +109,7 @@ def stream_weekly_trend_index(spark: SparkSession, landing: str, work_dir: str,
 
 
 def stream_export_lines(spark: SparkSession, landing: str, work_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        batch_size: int = 1 << 30) -> DataFrame:
     """Parse landed export files; append rows and rejected lines per micro-batch.
 
     Every landed file holds whole export files, so a micro-batch can parse
@@ -123,6 +127,6 @@ def stream_export_lines(spark: SparkSession, landing: str, work_dir: str,
             os.path.join(quarantine, f"batch={batch_id}"))
         batch.unpersist()
 
-    lines = _landing(spark, landing, LINES_SCHEMA, files_per_batch)
+    lines = _landing(spark, landing, LINES_SCHEMA, batch_size)
     _run(lines.writeStream.foreachBatch(parse), os.path.join(work_dir, "checkpoint"))
     return spark.read.parquet(delivery).drop("batch")

@@ -9,7 +9,12 @@ import os
 from pyspark.sql import functions as F
 
 from mediaspend.operators.allocate import trend_interest, weekly_index
-from mediaspend.streaming.feeds import TREND_SCHEMA, stream_weekly_trend_index
+from mediaspend.streaming.feeds import (
+    DELIVERY_SCHEMA,
+    TREND_SCHEMA,
+    stream_weekly_delivery_totals,
+    stream_weekly_trend_index,
+)
 from mediaspend.streaming.store import StoredTable
 
 
@@ -56,3 +61,14 @@ def test_uncommitted_snapshot_is_ignored(spark, scratch):
     assert reopened.read().count() == 3
     reopened.commit(spark.range(4).withColumn("v", F.lit(2)), {"step": 2})
     assert StoredTable(spark, os.path.join(scratch, "store")).read().count() == 4
+
+
+def test_small_delivery_files_share_a_batch(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    day = dt.date(2020, 1, 6)
+    rows = [(1, day, "p", None, 5, None, "c", "f", dt.datetime(2020, 1, 7)) for _ in range(12)]
+    spark.createDataFrame(rows, DELIVERY_SCHEMA).repartition(6).write.parquet(os.path.join(landing, "a"))
+    lookup = spark.createDataFrame([("p", "Search")], "product string, media_type string")
+    totals = stream_weekly_delivery_totals(spark, os.path.join(landing, "*"), lookup, work).collect()
+    assert [(r["impressions"], r["rows"]) for r in totals] == [(60, 12)]
+    assert StoredTable(spark, os.path.join(work, "weekly_totals")).latest().version == 1
