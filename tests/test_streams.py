@@ -72,3 +72,11 @@ def test_small_delivery_files_share_a_batch(spark, scratch):
     totals = stream_weekly_delivery_totals(spark, os.path.join(landing, "*"), lookup, work).collect()
     assert [(r["impressions"], r["rows"]) for r in totals] == [(60, 12)]
     assert StoredTable(spark, os.path.join(work, "weekly_totals")).latest().version == 1
+
+
+def test_small_interest_files_share_a_batch(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    _trend_rows(spark, 0, 12, "10").repartition(6).write.parquet(os.path.join(landing, "a"))
+    index = stream_weekly_trend_index(spark, os.path.join(landing, "*"), work)
+    assert sum(r["rows"] for r in index.collect()) == 12
+    assert StoredTable(spark, os.path.join(work, "weekly_index")).latest().version == 1
