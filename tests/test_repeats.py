@@ -62,3 +62,10 @@ def test_one_scan_and_one_shuffle_of_whole_rows(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     plan = repeats_by(df, ["file"], "cost", "extra_cost")._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Scan") == 1 and "Join" not in plan
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    for grouped in (repeats_by(df, ["file"], "cost", "extra_cost"), repeated_rows(df)):
+        plan = grouped._jdf.queryExecution().sparkPlan().toString()
+        assert "Aggregate" not in plan.split("Exchange")[-1]
