@@ -115,17 +115,20 @@ def stream_export_lines(spark: SparkSession, landing: str, work_dir: str,
     Every landed file holds whole export files, so a micro-batch can parse
     each file against its own header.  Output of batch ``n`` goes to
     ``batch=n`` folders written in overwrite mode, so a replayed batch
-    replaces its own output instead of adding to it.
+    replaces its own output instead of adding to it.  The lines of a batch are
+    dealt to all tasks, as a landed file may be one block that only one can read.
     """
     delivery = os.path.join(work_dir, "delivery")
     quarantine = os.path.join(work_dir, "quarantine")
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch.persist())
+        lines = batch.repartition("file_name", "line_no").persist()
+        parsed = parse_lines(lines).persist()
         parsed_rows(parsed).write.mode("overwrite").parquet(os.path.join(delivery, f"batch={batch_id}"))
         rejected_lines(parsed).write.mode("overwrite").parquet(
             os.path.join(quarantine, f"batch={batch_id}"))
-        batch.unpersist()
+        parsed.unpersist()
+        lines.unpersist()
 
     lines = _landing(spark, landing, LINES_SCHEMA, batch_size)
     _run(lines.writeStream.foreachBatch(parse), os.path.join(work_dir, "checkpoint"))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from mediaspend.operators.allocate import trend_interest, weekly_index
 from mediaspend.streaming.feeds import (
     DELIVERY_SCHEMA,
+    LINES_SCHEMA,
     TREND_SCHEMA,
+    stream_export_lines,
     stream_weekly_delivery_totals,
     stream_weekly_trend_index,
 )
@@ -80,3 +82,12 @@ def test_small_interest_files_share_a_batch(spark, scratch):
     index = stream_weekly_trend_index(spark, os.path.join(landing, "*"), work)
     assert sum(r["rows"] for r in index.collect()) == 12
     assert StoredTable(spark, os.path.join(work, "weekly_index")).latest().version == 1
+
+
+def test_lines_of_one_landed_file_are_parsed_by_several_tasks(spark, scratch):
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    lines = [("f", 1, "Account,ReportDate")] + [("f", n, f"{n},2020-01-01") for n in range(2, 102)]
+    _land(spark.createDataFrame(lines, LINES_SCHEMA), landing, "a")
+    assert stream_export_lines(spark, os.path.join(landing, "*"), work).count() == 100
+    written = os.listdir(os.path.join(work, "delivery", "batch=0"))
+    assert sum(name.endswith(".parquet") for name in written) > 1
