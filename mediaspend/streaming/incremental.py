@@ -23,13 +23,15 @@ to those years), and every other row of the stored table is kept as is.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions import CATEGORY_SPINE, MODEL_SPINE
-from mediaspend.operators.classify import SEARCH, VIDEO
+from mediaspend.operators.allocate import weekly_totals
+from mediaspend.operators.classify import SEARCH, VIDEO, classify, with_iso_week
 from mediaspend.operators.flights import invalid_bookings, period_spend
 from mediaspend.operators.reshape import spine
 from mediaspend.plans import campaigns, media_plan, search_video
@@ -245,67 +247,74 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
                               trend: DataFrame, store: StoredTable, until: dt.datetime) -> bool:
     """Merge rows loaded (or retrieved) up to ``until``; recompute touched advertiser-years.
 
-    Only the new rows are read: they are reduced to weekly totals and a
-    weekly index, which are added to the stored ones (kept beside each
-    snapshot).  The advertiser-years they touch are then re-allocated from
-    the stored weekly tables, which hold one row per advertiser, medium and
-    week however many delivery rows arrived.  Each feed's largest timestamp
-    read so far is its own progress, so one feed may lag behind the other.
-    Returns False when neither has new rows.
+    Only the new rows are read, and the delivery rows once: they are reduced
+    to weekly totals and a weekly index, which are added to the stored ones
+    (kept beside each snapshot).  The advertiser-years they touch are then
+    re-allocated from the stored weekly tables, which hold one row per
+    advertiser, medium and week however many delivery rows arrived.  Each
+    feed's largest timestamp read so far is its own progress, so one feed may
+    lag behind the other.  Returns False when neither has new rows.
     """
     state = store.latest()
     progress = state.progress if state else {"last_loaded_at": None, "last_retrieved_at": None}
     seen_d, seen_t = _side(store, "last-delivery"), _side(store, "last-interest")
     new_d = _newer(delivery, "loaded_at", progress["last_loaded_at"], until, seen_d)
     new_t = _newer(trend, "retrieved_at", progress["last_retrieved_at"], until, seen_t)
-    loaded, retrieved = _latest(new_d, "loaded_at"), _latest(new_t, "retrieved_at")
+    work = fresh_dir(spark, "search-video-update")
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        """The rows written to the update's work folder: worked out once, in few files of known size."""
+        rows.write.parquet(os.path.join(work, name))
+        return spark.read.schema(rows.schema).parquet(os.path.join(work, name))
+
+    # Unclassified rows stay in, under a NULL medium: their advertisers and times count too.
+    arrived = keep("arrived", weekly_totals(
+        with_iso_week(classify(new_d, lookup, keep_unclassified=True)),
+        search_video.WEEK_KEYS, with_rows=False, latest="loaded_at"))
+    loaded, retrieved = _latest(arrived, "loaded_at"), _latest(new_t, "retrieved_at")
     if loaded is None and retrieved is None:
         return False
-
-    added_weekly = search_video.media_week_totals(new_d, lookup, (SEARCH, VIDEO)).persist()
-    added_index = search_video.trend_weekly(new_t).persist()
-    try:
-        new_advertisers = new_d.select("advertiser_id").distinct()
-        old_advertisers = _side(store, "advertisers")
-        advertisers = (new_advertisers if old_advertisers is None
-                       else old_advertisers.unionByName(new_advertisers).distinct())
-
-        blank_adv = (advertisers if old_advertisers is None
-                     else new_advertisers.join(old_advertisers, "advertiser_id", "left_anti"))
-        years = _years(added_weekly, added_index, spine(blank_adv, MODEL_SPINE))
-        weekly = add_totals(store.read_years("weekly", years), added_weekly, search_video.WEEK_KEYS)
-        index = add_totals(store.read_years("index", years), added_index, ["advertiser_id", "year_week"])
-
-        touched = (added_weekly.select("advertiser_id", "iso_year")
+    added_weekly = arrived.where(F.col("media_type").isin(SEARCH, VIDEO)).drop("loaded_at")
+    added_index = keep("added-index", search_video.trend_weekly(new_t))
+
+    advertisers = new_advertisers = arrived.select("advertiser_id").distinct()
+    old_advertisers = _side(store, "advertisers")
+    if old_advertisers is not None:
+        new_advertisers = new_advertisers.join(old_advertisers, "advertiser_id", "left_anti")
+        advertisers = old_advertisers.unionByName(new_advertisers)
+    new_advertisers, advertisers = keep("new-advertisers", new_advertisers), keep("advertisers", advertisers)
+    years = _years(added_weekly.select("year_week").unionByName(added_index.select("year_week"))
+                   .unionByName(spine(new_advertisers, MODEL_SPINE).select("year_week")))
+    weekly = keep("weekly", add_totals(store.read_years("weekly", years), added_weekly, search_video.WEEK_KEYS))
+    index = keep("index", add_totals(store.read_years("index", years), added_index, ["advertiser_id", "year_week"]))
+
+    touched = keep("touched", added_weekly.select("advertiser_id", "iso_year")
                    .unionByName(_year_of_key(added_index).select("advertiser_id", "iso_year"))
                    .distinct())
-        grid = (_year_of_key(spine(advertisers, MODEL_SPINE))
-                .join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"))
-        recomputed = search_video.table_from_weekly(
-            weekly.join(touched, ["advertiser_id", "iso_year"], "left_semi"),
-            _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
-            grid)
-
-        old = store.read_years("table", years)
-        blank = (_year_of_key(spine(blank_adv, MODEL_SPINE))
-                 .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
-        for c in search_video.TABLE_COLUMNS[2:]:
-            blank = blank.withColumn(c, F.lit(0.0))
-        table = recomputed.unionByName(blank)
-        if old is not None:
-            kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
-                    .drop("iso_year"))
-            table = kept.unionByName(table)
-        store.commit_years(
-            {"table": table.select(*search_video.TABLE_COLUMNS), "weekly": weekly, "index": index}, years,
-            {"last_loaded_at": loaded or progress["last_loaded_at"],
-             "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
-            extra={"advertisers": advertisers,
-                   "last-delivery": _read_last(new_d, "loaded_at", loaded, progress["last_loaded_at"], seen_d),
-                   "last-interest": _read_last(new_t, "retrieved_at", retrieved, progress["last_retrieved_at"], seen_t)})
-    finally:
-        added_weekly.unpersist()
-        added_index.unpersist()
+    grid = (_year_of_key(spine(advertisers, MODEL_SPINE))
+            .join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"))
+    recomputed = search_video.table_from_weekly(
+        weekly.join(touched, ["advertiser_id", "iso_year"], "left_semi"),
+        _year_of_key(index).join(touched, ["advertiser_id", "iso_year"], "left_semi").drop("iso_year"),
+        grid)
+
+    old = store.read_years("table", years)
+    blank = (_year_of_key(spine(new_advertisers, MODEL_SPINE))
+             .join(touched, ["advertiser_id", "iso_year"], "left_anti").drop("iso_year"))
+    for c in search_video.TABLE_COLUMNS[2:]:
+        blank = blank.withColumn(c, F.lit(0.0))
+    table = recomputed.unionByName(blank)
+    if old is not None:
+        kept = (_year_of_key(old).join(touched, ["advertiser_id", "iso_year"], "left_anti")
+                .drop("iso_year"))
+        table = kept.unionByName(table)
+    store.commit_years(
+        {"table": table.select(*search_video.TABLE_COLUMNS), "weekly": weekly, "index": index}, years,
+        {"last_loaded_at": loaded or progress["last_loaded_at"],
+         "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
+        extra={"advertisers": advertisers,
+               "last-delivery": _read_last(new_d, "loaded_at", loaded, progress["last_loaded_at"], seen_d),
+               "last-interest": _read_last(new_t, "retrieved_at", retrieved, progress["last_retrieved_at"], seen_t)})
     return True
 
 

@@ -91,16 +91,18 @@ class StoredTable:
         """Write the given years of tables with a ``year_week``, plus side tables, then record them.
 
         ``tables`` hold all rows of those years; other years stay where they are.
+        The rows are gathered by year first, as every task would else write a
+        file for each year.
         """
         last = self.latest()
         version, snapshot = self._next_snapshot(last)
         kept = {} if last is None else last.progress["years"]
         folders = {}
         for name, df in tables.items():
-            (df.withColumn("stored_year", F.floor(F.col("year_week") / 100).cast("int"))
-             .where(F.col("stored_year").isin(*years)).write.partitionBy("stored_year").parquet(f"{snapshot}/{name}"))
-            written = self.spark.read.parquet(f"{snapshot}/{name}").select("stored_year").distinct().collect() \
-                if years else []
+            rows = (df.withColumn("stored_year", F.floor(F.col("year_week") / 100).cast("int"))
+                    .where(F.col("stored_year").isin(*years)).hint("rebalance", F.col("stored_year")))
+            rows.write.partitionBy("stored_year").parquet(f"{snapshot}/{name}")
+            written = self.spark.read.schema(rows.schema).parquet(f"{snapshot}/{name}").select("stored_year").distinct().collect()
             folders[name] = {year: folder for year, folder in kept.get(name, {}).items() if int(year) not in years} | {
                 str(row[0]): f"{snapshot}/{name}/stored_year={row[0]}" for row in written}
         return self._record(version, snapshot, progress | {"years": folders}, extra)

@@ -107,3 +107,13 @@ def test_an_update_writes_only_the_years_it_touches(spark, scratch):
     assert again.latest().progress["years"]["t"]["2019"] == first["2019"]
     assert sorted(r["year_week"] for r in again.read_years("t").collect()) == [201901, 201902, 202005, 202101]
     assert [r["year_week"] for r in again.read_years("t", [2021]).collect()] == [202101]
+
+
+def test_a_stored_year_is_not_a_file_per_task(spark, scratch):
+    rows = spark.range(0, 800, 1, 8).selectExpr("CAST(201801 + id % 2 * 100 AS INT) AS year_week", "id AS value")
+    store = StoredTable(spark, os.path.join(scratch, "store"))
+    store.commit_years({"t": rows}, [2018, 2019], {})
+    folders = store.latest().progress["years"]["t"]
+    files = {year: sum(name.endswith(".parquet") for name in os.listdir(folder)) for year, folder in folders.items()}
+    assert files == {"2018": 1, "2019": 1}
+    assert store.read_years("t").count() == 800
