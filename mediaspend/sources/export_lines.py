Delivery folder scan: headers are no longer counted by reading the lines

Symptom: scan_delivery_csv_folder read every CSV line five times for one table.
Evidence: two of the five passes only counted file headers, to decide whether to broadcast them. On 6,090,000 delivery rows the query read 42,630,615 rows, writing the CSV files included.
Fix: the files are counted from the folder's listing, which opens none of them, and that number is given to the line parser.
Effect: at 1 GB of input CPU 1212 -> 1074 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 22.63 -> 13.86 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5310 -> 5178 s, shuffle 14.11 -> 14.11 GB, spill 2.66 -> 2.66 GB, read 135.81 -> 83.18 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1025 -> 1021 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 13.88 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -107,17 +107,20 @@ def _read(text: str, value: str) -> Column:
     return F.col(value).isNotNull() | F.col(text).isNull() | (F.col(text) == MISSING)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, files: int | None = None) -> DataFrame:
     """Every line after the header, with its parsed values and reject reason.
 
     Columns: file_name, line_no, line, reason (NULL when parsed) and the
     delivery columns of PARSED_COLUMNS.  Lines of a file without a header
     line are rejected for their field count.  The headers, one row per file,
-    are counted and broadcast up to BROADCAST_FILES, so lines are not shuffled.
+    are broadcast up to BROADCAST_FILES, so lines are not shuffled; they are
+    counted, which reads the lines, unless the number of ``files`` is given.
     A line is split and its values are read once, whatever is filtered later.
     """
     headers = file_headers(lines)
-    if headers.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+    if files is None:
+        files = headers.limit(BROADCAST_FILES + 1).count()
+    if files <= BROADCAST_FILES:
         headers = F.broadcast(headers)
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     semi = F.col("separator") == ";"
@@ -170,6 +173,13 @@ def file_layouts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
         "file_name", "header", "separator", "lines", "parsed", "rejected")
 
 
+def count_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> int:
+    """Number of export files under ``folder``, counted up to BROADCAST_FILES + 1; none is opened."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select("path").limit(BROADCAST_FILES + 1).count()
+
+
 def read_export_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Lines of every export file under ``folder``: file_name, line_no (1-based), line.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mediaspend.sources.export_lines import (
     BROADCAST_FILES,
+    count_export_files,
     parse_lines,
     read_export_files,
     split_fields,
@@ -42,7 +43,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     ``export_file=…`` names the export.  Returns typed rows, one per data line,
     and rejected lines with their reason.
     """
-    parsed = parse_lines(read_export_files(spark, folder)).withColumn(
+    parsed = parse_lines(read_export_files(spark, folder), count_export_files(spark, folder)).withColumn(
         "export_file", path_value(F.col("file_name"), "export_file"))
     rows = parsed.where("reason IS NULL").select(
         "advertiser_id", "report_date", "product", "cost", "impressions", "export_file")

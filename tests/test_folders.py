@@ -4,7 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from mediaspend.sources import folders
 from mediaspend.sources.folders import read_delivery_folder, read_trend_folder
 
 
@@ -29,6 +31,15 @@ def test_delivery_files_of_different_layouts(spark, tmp_path):
     assert [(r.export_file, r.line, r.reason) for r in rejected.collect()] == [("second", "broken", "field_count")]
 
 
+def test_opening_a_delivery_folder_reads_no_lines(spark, tmp_path, monkeypatch):
+    write(tmp_path, "export_file=a/part.csv", "Account,ReportDate,Product,Cost,Impressions\n")
+    unread = spark.range(1).select(F.lit("a").alias("file_name"), F.lit("").alias("line"),
+                                   F.raise_error(F.lit("lines were read")).cast("int").alias("line_no"))
+    monkeypatch.setattr(folders, "read_export_files", lambda *_: unread)
+    rows, _ = read_delivery_folder(spark, str(tmp_path))
+    assert "export_file" in rows.columns
+
+
 @pytest.mark.parametrize("term", ["brand", "a: (b)", 'comma, "quote"; semicolon', "Ünïcode "])
 def test_term_and_country_come_from_the_index_column(spark, tmp_path, term):
     quoted = term.replace('"', '""')
