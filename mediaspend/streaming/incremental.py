Search and video table kept current: a backlog is totalled in one pass

Symptom: search_video_table_incremental scanned the whole delivery feed about three times for every update of a backlog.
Evidence: on 6,090,000 delivery rows, merged in 7 updates, it read 133,223,745 rows. Each update looked through the feed for its new rows, for further rows with the last timestamp read, and for the rows with its largest timestamp.
Fix: the weekly totals of all waiting updates come from one pass over the feed, kept per update, and a second pass finds the rows with their largest timestamps. New interest rows are kept once per update. Updates are merged and committed one by one, as before.
Effect: at 1 GB of input CPU 766 -> 627 s, shuffle 0.43 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 13.88 -> 2.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 2144 -> 1694 s, shuffle 2.85 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 83.01 -> 11.90 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 766 -> 550 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 13.80 -> 2.02 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -243,34 +243,62 @@ def _year_of_key(df: DataFrame) -> DataFrame:
     return df.withColumn("iso_year", (F.col("year_week") / 100).cast("int"))
 
 
+def _kept(rows: DataFrame, path: str, *partition: str) -> DataFrame:
+    """The rows written to a work folder: worked out once, in few files of known size."""
+    rows.write.partitionBy(*partition).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def arrived_delivery(spark: SparkSession, delivery: DataFrame, lookup: DataFrame, store: StoredTable,
+                     untils: Sequence[dt.datetime]) -> list[tuple[DataFrame, DataFrame]]:
+    """What updates up to each of ``untils``, in ascending order, are to add to the stored table.
+
+    Per update: weekly totals of its delivery rows, and rows among which are
+    all those with its largest timestamp.  A backlog of many updates is
+    totalled in one pass over the feed, however many there are.
+    """
+    if not untils:
+        return []
+    state = store.latest()
+    new = _newer(delivery, "loaded_at", state.progress["last_loaded_at"] if state else None, untils[-1],
+                 _side(store, "last-delivery"))
+    update = F.coalesce(*[F.when(F.col("loaded_at") <= F.lit(until), F.lit(i)) for i, until in enumerate(untils)])
+    work = fresh_dir(spark, "search-video-arrivals")
+    # Unclassified rows stay in, under a NULL medium: their advertisers and times count too.
+    weekly = _kept(weekly_totals(
+        with_iso_week(classify(new.withColumn("update", update), lookup, keep_unclassified=True)),
+        [*search_video.WEEK_KEYS, "update"], with_rows=False, latest="loaded_at"),
+        os.path.join(work, "weekly"), "update")
+    latest = [row[0] for row in weekly.groupBy("update").agg(F.max("loaded_at").alias("t")).select("t").collect()]
+    newest = _kept(new.where(F.col("loaded_at").isin(latest)), os.path.join(work, "newest"))
+    return [(weekly.where(F.col("update") == i).drop("update"), newest) for i in range(len(untils))]
+
+
 def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup: DataFrame,
-                              trend: DataFrame, store: StoredTable, until: dt.datetime) -> bool:
+                              trend: DataFrame, store: StoredTable, until: dt.datetime,
+                              reduced: tuple[DataFrame, DataFrame] | None = None) -> bool:
     """Merge rows loaded (or retrieved) up to ``until``; recompute touched advertiser-years.
 
-    Only the new rows are read, and the delivery rows once: they are reduced
-    to weekly totals and a weekly index, which are added to the stored ones
-    (kept beside each snapshot).  The advertiser-years they touch are then
-    re-allocated from the stored weekly tables, which hold one row per
-    advertiser, medium and week however many delivery rows arrived.  Each
-    feed's largest timestamp read so far is its own progress, so one feed may
-    lag behind the other.  Returns False when neither has new rows.
+    Only the new rows are read: they are reduced to weekly totals and a
+    weekly index, which are added to the stored ones (kept beside each
+    snapshot).  ``reduced`` is this update's part of :func:`arrived_delivery`,
+    if that was called for several updates at once.  The advertiser-years the
+    new rows touch are then re-allocated from the stored weekly tables, which
+    hold one row per advertiser, medium and week however many delivery rows
+    arrived.  Each feed's largest timestamp read so far is its own progress,
+    so one feed may lag behind the other.  Returns False when neither has new
+    rows.
     """
     state = store.latest()
     progress = state.progress if state else {"last_loaded_at": None, "last_retrieved_at": None}
     seen_d, seen_t = _side(store, "last-delivery"), _side(store, "last-interest")
-    new_d = _newer(delivery, "loaded_at", progress["last_loaded_at"], until, seen_d)
-    new_t = _newer(trend, "retrieved_at", progress["last_retrieved_at"], until, seen_t)
+    arrived, newest = reduced or arrived_delivery(spark, delivery, lookup, store, [until])[0]
     work = fresh_dir(spark, "search-video-update")
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        """The rows written to the update's work folder: worked out once, in few files of known size."""
-        rows.write.parquet(os.path.join(work, name))
-        return spark.read.schema(rows.schema).parquet(os.path.join(work, name))
+        return _kept(rows, os.path.join(work, name))
 
-    # Unclassified rows stay in, under a NULL medium: their advertisers and times count too.
-    arrived = keep("arrived", weekly_totals(
-        with_iso_week(classify(new_d, lookup, keep_unclassified=True)),
-        search_video.WEEK_KEYS, with_rows=False, latest="loaded_at"))
+    new_t = keep("new-interest", _newer(trend, "retrieved_at", progress["last_retrieved_at"], until, seen_t))
     loaded, retrieved = _latest(arrived, "loaded_at"), _latest(new_t, "retrieved_at")
     if loaded is None and retrieved is None:
         return False
@@ -313,7 +341,7 @@ def update_search_video_table(spark: SparkSession, delivery: DataFrame, lookup:
         {"last_loaded_at": loaded or progress["last_loaded_at"],
          "last_retrieved_at": retrieved or progress["last_retrieved_at"]},
         extra={"advertisers": advertisers,
-               "last-delivery": _read_last(new_d, "loaded_at", loaded, progress["last_loaded_at"], seen_d),
+               "last-delivery": _read_last(newest, "loaded_at", loaded, progress["last_loaded_at"], seen_d),
                "last-interest": _read_last(new_t, "retrieved_at", retrieved, progress["last_retrieved_at"], seen_t)})
     return True
 
@@ -328,14 +356,14 @@ def search_video_table_catch_up(spark: SparkSession, data_dir: str, store_dir: s
                                 "retrieved_at")
     arrivals = (delivery.select(F.col("loaded_at").alias("t"))
                 .unionByName(trend.select(F.col("retrieved_at").alias("t"))))
-    for until in batch_bounds(arrivals, "t", unit):
-        update_search_video_table(spark, delivery, lookup, trend, store,
-                                  until - dt.timedelta(microseconds=1))
+    untils = [until - dt.timedelta(microseconds=1) for until in batch_bounds(arrivals, "t", unit)]
+    for until, reduced in zip(untils, arrived_delivery(spark, delivery, lookup, store, untils), strict=True):
+        update_search_video_table(spark, delivery, lookup, trend, store, until, reduced)
     return store.read_years("table").select(*search_video.TABLE_COLUMNS)
 
 
 __all__ = [
     "update_campaign_weekly_spend", "campaign_weekly_spend_catch_up",
     "update_media_category_table", "media_category_table_catch_up",
-    "update_search_video_table", "search_video_table_catch_up", "batch_bounds",
+    "arrived_delivery", "update_search_video_table", "search_video_table_catch_up", "batch_bounds",
 ]

@@ -83,6 +83,30 @@ def test_search_video_table_by_arrival(spark, data_root, scratch):
     _same(out, search_video.search_video_table(spark, d, os.path.join(scratch, "csv")))
 
 
+def test_a_backlog_of_delivery_is_totalled_in_one_pass(spark, data_root, scratch, monkeypatch):
+    passes, classify = [], incremental.classify
+    monkeypatch.setattr(incremental, "classify", lambda *args, **how: passes.append(1) or classify(*args, **how))
+    store_dir = os.path.join(scratch, "store")
+    incremental.search_video_table_catch_up(spark, os.path.join(data_root, "sf0.001"), store_dir)
+    assert StoredTable(spark, store_dir).latest().version > 1
+    assert len(passes) == 1
+
+
+def test_delivery_with_the_last_timestamp_still_counts(spark, scratch):
+    """Equal rows, then one without a product, arrive in turn with one timestamp; made up for the test."""
+    at, day = dt.datetime(2020, 5, 1, 12), dt.date(2020, 5, 4)
+    lookup = spark.createDataFrame([("P", "Search")], "product string, media_type string")
+    trend = spark.createDataFrame([], "advertiser_id long, week_start date, interest string, retrieved_at timestamp")
+    store, end = StoredTable(spark, os.path.join(scratch, "store")), dt.datetime(2030, 1, 1)
+    for products, total in ((["P"], 10), (["P", "P"], 20), (["P", "P", None], 20), (["P", "P", None, "P"], 30)):
+        delivery = spark.createDataFrame(
+            [(1, day, product, 10, None, at) for product in products],
+            "advertiser_id long, report_date date, product string, cost int, impressions long, loaded_at timestamp")
+        assert incremental.update_search_video_table(spark, delivery, lookup, trend, store, end)
+        assert not incremental.update_search_video_table(spark, delivery, lookup, trend, store, end)
+        assert store.read_years("table").agg({"search_original": "sum"}).first()[0] == total
+
+
 def test_rows_with_the_last_timestamp_still_count(spark, scratch):
     """Two equal bookings and a third arrive in turn, all booked at the same moment; made up for the test."""
     at, day = dt.datetime(2020, 5, 1, 12), dt.date(2020, 5, 4)
